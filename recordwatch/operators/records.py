@@ -7,12 +7,14 @@ result is a record exactly when
 2. no audited row of the scope on the same or an earlier day has a strictly smaller
    value (rows with invalid values count for singles, as stored, but not for averages).
 
-A window ordered by date over the rows of a scope would put a whole scope - one event
-holds half of all results - into one task. Instead every step here first aggregates to
-one row per (scope, day) with partial aggregation, runs the running minimum over that
-calendar-bounded table, and joins the minimum back to the rows on (scope, day). Spark
-broadcasts the daily table when its measured size allows and otherwise sort-merge joins
-it with skewed keys split by adaptive execution.
+A window ordered by date over all audited rows of a scope would put a whole scope - one
+country can hold a sixth of all results - into one task. The national step therefore
+first aggregates the candidates to one row per (event, country, day) with partial
+aggregation, runs the running minimum over that calendar-bounded table, and joins it
+back on (event, country, day); Spark broadcasts the daily table when its measured size
+allows and otherwise sort-merge joins it with skewed keys split by adaptive execution.
+Only rows holding or claiming a national record reach the wider scopes, a set that grows
+with the number of records, not of results, so plain windows serve there.
 
 Because the baseline of a scope is the same for all of its rows, "the minimum over rows
 within the baseline equals x" is the same as "x is within the baseline and the minimum
@@ -21,7 +23,6 @@ over all rows equals x": rows above the baseline cannot undercut a row within it
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,15 +47,6 @@ def marked() -> Column:
     return is_marked("stored_single") | is_marked("stored_average")
 
 
-def reused(df: DataFrame) -> DataFrame:
-    """Persist a stage that the next step reads twice (its daily aggregate and the join back).
-
-    Without it the stage's whole lineage would be planned and run once per use. Lost
-    cached blocks are recomputed from lineage, so executor loss is survived.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def record_candidates(dated: DataFrame, national: DataFrame) -> DataFrame:
     """Rows that could be national records (within the national baseline) or carry a marker."""
     best, average = F.col("best"), F.col("average")
@@ -124,7 +116,6 @@ def national_records(candidates: DataFrame, guard_singles: bool = False) -> Data
     Output keeps the candidate columns and adds ``day_best_single``/``day_best_average``
     (1 when the row is among the day's best, else 0) and the two national flags.
     """
-    candidates = reused(candidates)
     daily = _running_min(
         national_daily(candidates, guard_singles),
         ["event_id", "country_id"],
@@ -150,9 +141,6 @@ def national_records(candidates: DataFrame, guard_singles: bool = False) -> Data
            "nr_min_single", "nr_min_average")
 
 
-WIDER_DAY = ["event_id", "continent_id", "round_date"]
-
-
 def wider_records(
     national_flagged: DataFrame,
     countries: DataFrame,
@@ -163,9 +151,10 @@ def wider_records(
     """Flag continental and world records among national-record or marked rows.
 
     Rows are joined to their country's continent (rows of unknown countries are dropped)
-    and get the continent's record code. One daily table per (event, continent, day)
-    serves both scopes: the continental minimum runs over days within a continent, the
-    world minimum over all continents of the event up to and including the day.
+    and get the continent's record code. The input here is only the rows that hold or
+    claim a national record; a running minimum changes value a few times per scope, so
+    this set stays small however large the results table is, and the continental and
+    world minima are plain RANGE windows over it (the frame includes the whole day).
     """
     best, average = F.col("best"), F.col("average")
     rows = national_flagged.where(
@@ -173,39 +162,35 @@ def wider_records(
     ).join(
         countries.select(F.col("id").alias("country_id"), "continent_id"), "country_id"
     ).withColumn("cr_id", record_code("continent_id"))
-    rows = reused(rows)
+    rows = rows.join(continental, ["continent_id", "event_id"], "left").join(world, ["event_id"], "left")
     single_value = F.when(valid_value(best), best) if guard_singles else best
-    daily = rows.groupBy(*WIDER_DAY).agg(
-        F.min(single_value).alias("day_min_single"),
-        F.min(F.when(valid_value(average), average)).alias("day_min_average"),
-    )
-    daily = _running_min(
-        daily, ["event_id", "continent_id"],
-        {"cr_min_single": "day_min_single", "cr_min_average": "day_min_average"},
-    )
-    daily = _running_min(
-        daily, ["event_id"],
-        {"wr_min_single": "day_min_single", "wr_min_average": "day_min_average"},
-        frame="range",
-    )
-    daily = daily.join(continental, ["continent_id", "event_id"], "left").join(world, ["event_id"], "left")
+    average_value = F.when(valid_value(average), average)
+
+    def up_to_day(*keys: str) -> Window:
+        return (
+            Window.partitionBy(*keys)
+            .orderBy("round_date")
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+
+    continent_w, world_w = up_to_day("event_id", "continent_id"), up_to_day("event_id")
 
-    def single_flag(base: str, running: str) -> Column:
+    def single_flag(base: str, w: Window) -> Column:
         ok = within_baseline(best, F.col(base))
         if guard_singles:
             ok = ok & valid_value(best)
-        return flag(ok & (best == F.col(running)))
+        return flag(ok & (best == F.min(single_value).over(w)))
 
-    def average_flag(base: str, running: str) -> Column:
+    def average_flag(base: str, w: Window) -> Column:
         ok = valid_value(average) & within_baseline(average, F.col(base))
-        return flag(ok & (average == F.col(running)))
+        return flag(ok & (average == F.min(average_value).over(w)))
 
-    return rows.join(daily.drop("day_min_single", "day_min_average"), WIDER_DAY).withColumns(
+    return rows.withColumns(
         {
-            "CRsingle": single_flag("old_cr_single", "cr_min_single"),
-            "CRaverage": average_flag("old_cr_average", "cr_min_average"),
-            "WRsingle": single_flag("old_wr_single", "wr_min_single"),
-            "WRaverage": average_flag("old_wr_average", "wr_min_average"),
+            "CRsingle": single_flag("old_cr_single", continent_w),
+            "CRaverage": average_flag("old_cr_average", continent_w),
+            "WRsingle": single_flag("old_wr_single", world_w),
+            "WRaverage": average_flag("old_wr_average", world_w),
         }
     )
 

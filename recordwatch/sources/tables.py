@@ -79,7 +79,8 @@ class TableSet:
         base = path.rstrip("/")
 
         def load(name: str) -> DataFrame:
-            return conform(spark.read.parquet(f"{base}/{name}.parquet"), name)
+            # The declared schema spares Spark from inferring it from the file footers.
+            return spark.read.schema(schema_of(name)).parquet(f"{base}/{name}.parquet")
 
         return cls(spark, load)
 
