@@ -34,6 +34,14 @@ AUDIT_COLUMNS = [
     "calculated_single", "calculated_average", "single_action", "average_action", "Query",
 ]
 
+AUDIT_SCHEMA = (
+    "continent_id STRING, cr_id STRING, results_id BIGINT, round_date DATE, person_id STRING, "
+    "country_id STRING, competition_id STRING, event_id STRING, round INT, best INT, average INT, "
+    "stored_single STRING, stored_average STRING, NRsingle INT, NRaverage INT, CRsingle INT, "
+    "CRaverage INT, WRsingle INT, WRaverage INT, calculated_single STRING, calculated_average STRING, "
+    "single_action STRING, average_action STRING, Query STRING"
+)
+
 RESULTS_COLUMNS = [
     "id", "pos", "best", "average", "competition_id", "event_id", "round_type_id", "format_id",
     "value1", "value2", "value3", "value4", "value5", "person_id", "person_name", "country_id",

@@ -16,9 +16,12 @@ def named_stage(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """Read a table written by :func:`replace_table`."""
-    return spark.read.parquet(target) if is_path(target) else spark.read.table(target)
+def read_target(spark: SparkSession, target: str, schema=None) -> DataFrame:
+    """Read a table written by :func:`replace_table` (with ``schema``, an empty folder reads as empty)."""
+    if not is_path(target):
+        return spark.read.table(target)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(target)
 
 
 def replace_table(
@@ -43,7 +46,7 @@ def replace_table(
         writer.save(target)
     else:
         writer.saveAsTable(target)
-    return read_target(spark, target)
+    return read_target(spark, target, df.schema).select(*df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

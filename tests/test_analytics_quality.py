@@ -36,3 +36,13 @@ def test_analytics_odd(spark, odd, name):
 def test_quality_odd(spark, odd, name):
     df = getattr(quality, name)(spark, odd)
     assert_same_rows(df, duck(odd), QUALITY_SQL[name], name)
+
+
+@pytest.mark.parametrize("name", ["concise_results_rebuild", "ingest_results"])
+def test_history_matches_sql(spark, sf001, name):
+    from recordwatch.plans import history
+    from recordwatch.plans.history_oracle import CONCISE_RESULTS_REBUILD_SQL, INGEST_RESULTS_SQL
+
+    sql = {"concise_results_rebuild": CONCISE_RESULTS_REBUILD_SQL, "ingest_results": INGEST_RESULTS_SQL}[name]
+    df = getattr(history, name)(spark, sf001)
+    assert_same_rows(df, duck(sf001), sql, name)
