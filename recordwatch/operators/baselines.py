@@ -38,6 +38,30 @@ def fine_baselines(single_history: DataFrame, average_history: DataFrame, year:
     )
 
 
+def fine_baselines_by_year(
+    single_history: DataFrame, average_history: DataFrame, years: list[int]
+) -> DataFrame:
+    """Like :func:`fine_baselines` for several audit years at once, keyed by ``audit_year``.
+
+    Each history row is first reduced per (country, continent, event, year), then
+    repeated for every audit year after its own year, so that a baseline of year Y is the
+    minimum over history years before Y.
+    """
+    first, last = min(years), max(years)
+    hist = history_values(single_history, average_history).where(F.col("year") < F.lit(last))
+    per_year = hist.groupBy("country_id", "continent_id", "event_id", "year").agg(
+        F.min(F.when(F.col("metric") == "single", F.col("value"))).alias("single"),
+        F.min(F.when(F.col("metric") == "average", F.col("value"))).alias("average"),
+    )
+    start = F.greatest(F.col("year") + F.lit(1), F.lit(first))
+    spread = per_year.where(F.col("year") + 1 <= F.lit(last)).withColumn(
+        "audit_year", F.explode(F.sequence(start, F.lit(last)))
+    )
+    return spread.groupBy("audit_year", "country_id", "continent_id", "event_id").agg(
+        F.min("single").alias("single"), F.min("average").alias("average")
+    )
+
+
 def scope_baselines(fine: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     """Roll the fine baselines up to ``keys``; columns ``<prefix>_single`` and ``<prefix>_average``."""
     return fine.groupBy(*keys).agg(
@@ -45,19 +69,19 @@ def scope_baselines(fine: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     )
 
 
-def national(fine: DataFrame) -> DataFrame:
+def national(fine: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """(country_id, event_id, old_nr_single, old_nr_average)."""
-    return scope_baselines(fine, ["country_id", "event_id"], "old_nr")
+    return scope_baselines(fine, [*by, "country_id", "event_id"], "old_nr")
 
 
-def continental(fine: DataFrame) -> DataFrame:
+def continental(fine: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """(continent_id, event_id, old_cr_single, old_cr_average), by the history's own continent."""
-    return scope_baselines(fine, ["continent_id", "event_id"], "old_cr")
+    return scope_baselines(fine, [*by, "continent_id", "event_id"], "old_cr")
 
 
-def world(fine: DataFrame) -> DataFrame:
+def world(fine: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """(event_id, old_wr_single, old_wr_average)."""
-    return scope_baselines(fine, ["event_id"], "old_wr")
+    return scope_baselines(fine, [*by, "event_id"], "old_wr")
 
 
 def long_form(wide: DataFrame, keys: list[str], prefix: str) -> DataFrame:

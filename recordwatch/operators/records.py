@@ -47,8 +47,11 @@ def marked() -> Column:
     return is_marked("stored_single") | is_marked("stored_average")
 
 
-def record_candidates(dated: DataFrame, national: DataFrame) -> DataFrame:
-    """Rows that could be national records (within the national baseline) or carry a marker."""
+def record_candidates(dated: DataFrame, national: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that could be national records (within the national baseline) or carry a marker.
+
+    ``by`` names extra key columns (such as an audit year) that every scope is split by.
+    """
     best, average = F.col("best"), F.col("average")
     base_s, base_a = F.col("old_nr_single"), F.col("old_nr_average")
     keep = (
@@ -56,7 +59,7 @@ def record_candidates(dated: DataFrame, national: DataFrame) -> DataFrame:
         | (valid_value(average) & within_baseline(average, base_a))
         | marked()
     )
-    return dated.join(national, ["country_id", "event_id"], "left").where(keep)
+    return dated.join(national, [*by, "country_id", "event_id"], "left").where(keep)
 
 
 def _running_min(daily: DataFrame, keys: list[str], cols: dict[str, str], frame: str = "rows") -> DataFrame:
@@ -72,7 +75,7 @@ def _running_min(daily: DataFrame, keys: list[str], cols: dict[str, str], frame:
 NATIONAL_DAY = ["event_id", "country_id", "round_date"]
 
 
-def national_daily(candidates: DataFrame, guard_singles: bool = False) -> DataFrame:
+def national_daily(candidates: DataFrame, guard_singles: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (event, country, day): the day's best keys and the minima the national window uses.
 
     ``day_key_single``/``day_key_average`` are the smallest sort keys of the day; a row is
@@ -85,7 +88,8 @@ def national_daily(candidates: DataFrame, guard_singles: bool = False) -> DataFr
     best, average = F.col("best"), F.col("average")
     bkey, akey = valid_key(best), valid_key(average)
     is_marked_row = marked()
-    daily = candidates.groupBy(*NATIONAL_DAY).agg(
+    day = [*by, *NATIONAL_DAY]
+    daily = candidates.groupBy(*day).agg(
         F.min(bkey).alias("day_key_single"),
         F.min(akey).alias("day_key_average"),
         F.min(best).alias("_min_best_all"),
@@ -102,7 +106,7 @@ def national_daily(candidates: DataFrame, guard_singles: bool = False) -> DataFr
         of_single_days = F.coalesce(valid_single_min, F.col("_min_best_all"))
         day_min_single = F.least(of_single_days, F.col("_best_of_avg_days"), F.col("_best_of_marked"))
     return daily.select(
-        *NATIONAL_DAY,
+        *day,
         "day_key_single",
         "day_key_average",
         day_min_single.alias("day_min_single"),
@@ -110,19 +114,19 @@ def national_daily(candidates: DataFrame, guard_singles: bool = False) -> DataFr
     )
 
 
-def national_records(candidates: DataFrame, guard_singles: bool = False) -> DataFrame:
+def national_records(candidates: DataFrame, guard_singles: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Keep day bests and marked rows and flag national records: adds day flags, NRsingle, NRaverage.
 
     Output keeps the candidate columns and adds ``day_best_single``/``day_best_average``
     (1 when the row is among the day's best, else 0) and the two national flags.
     """
     daily = _running_min(
-        national_daily(candidates, guard_singles),
-        ["event_id", "country_id"],
+        national_daily(candidates, guard_singles, by),
+        [*by, "event_id", "country_id"],
         {"nr_min_single": "day_min_single", "nr_min_average": "day_min_average"},
     )
     best, average = F.col("best"), F.col("average")
-    joined = candidates.join(daily, NATIONAL_DAY)
+    joined = candidates.join(daily, [*by, *NATIONAL_DAY])
     is_day_best_single = valid_key(best) == F.col("day_key_single")
     is_day_best_average = valid_key(average) == F.col("day_key_average")
     kept = joined.where(is_day_best_single | is_day_best_average | marked())
@@ -147,6 +151,7 @@ def wider_records(
     continental: DataFrame,
     world: DataFrame,
     guard_singles: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Flag continental and world records among national-record or marked rows.
 
@@ -162,7 +167,9 @@ def wider_records(
     ).join(
         countries.select(F.col("id").alias("country_id"), "continent_id"), "country_id"
     ).withColumn("cr_id", record_code("continent_id"))
-    rows = rows.join(continental, ["continent_id", "event_id"], "left").join(world, ["event_id"], "left")
+    rows = rows.join(continental, [*by, "continent_id", "event_id"], "left").join(
+        world, [*by, "event_id"], "left"
+    )
     single_value = F.when(valid_value(best), best) if guard_singles else best
     average_value = F.when(valid_value(average), average)
 
@@ -173,7 +180,7 @@ def wider_records(
             .rangeBetween(Window.unboundedPreceding, Window.currentRow)
         )
 
-    continent_w, world_w = up_to_day("event_id", "continent_id"), up_to_day("event_id")
+    continent_w, world_w = up_to_day(*by, "event_id", "continent_id"), up_to_day(*by, "event_id")
 
     def single_flag(base: str, w: Window) -> Column:
         ok = within_baseline(best, F.col(base))

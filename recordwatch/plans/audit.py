@@ -352,3 +352,98 @@ def audit_dropped_results(spark: SparkSession, path: str, year: int = DEFAULT_YE
         reason.alias("reason"),
         (is_marked("regional_single_record") | is_marked("regional_average_record")).alias("has_marker"),
     ).where(F.col("reason").isNotNull())
+
+
+def record_blockers(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Explain each marker removal: which result of the same event and country blocked it.
+
+    For every audited result told to remove a stored marker, per metric: ``reason`` is
+    'invalid_value' (the value is not a valid result), 'blocked' (an audited result of the
+    same event and country on the same or an earlier day is strictly better; it is named,
+    the best and earliest such), or 'above_baseline' (worse than the national best before
+    the audit year, which is given). The blocker comes from a running minimum of
+    (value, date, id) over the per-day table, so no scope is gathered into one task.
+    """
+    a = _audit(spark, path, year)
+    kept = a.national
+    out = None
+    for metric, value, base_col in (("single", "best", "old_nr_single"), ("average", "average", "old_nr_average")):
+        v = F.col(value)
+        eligible = (v > 0) & (F.col(base_col).isNull() | (v <= F.col(base_col)))
+        daily = kept.where(eligible).groupBy("event_id", "country_id", "round_date").agg(
+            F.min(F.struct(v.alias("value"), F.col("round_date").alias("date"), F.col("results_id").alias("id"))).alias("day_best")
+        )
+        w = Window.partitionBy("event_id", "country_id").orderBy("round_date").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        running = daily.select("event_id", "country_id", "round_date", F.min("day_best").over(w).alias("blocker"))
+        removals = a.audit.where(F.col(f"{metric}_action").startswith(f"{metric}: remove")).select(
+            "results_id", "event_id", "country_id", "round_date", F.col(f"stored_{metric}").alias("stored_marker"),
+            F.col(value).alias("value"),
+        )
+        baselines = kept.select("results_id", F.col(base_col).alias("baseline"))
+        explained = (
+            removals.join(baselines, "results_id", "left")
+            .join(running, ["event_id", "country_id", "round_date"], "left")
+        )
+        blocked = F.col("blocker.value") < F.col("value")
+        reason = (
+            F.when(F.col("value") <= 0, F.lit("invalid_value"))
+            .when(blocked, F.lit("blocked"))
+            .when(F.col("baseline").isNotNull() & (F.col("value") > F.col("baseline")), F.lit("above_baseline"))
+            .otherwise(F.lit("not_a_day_best"))
+        )
+        rows = explained.select(
+            "results_id", F.lit(metric).alias("metric"), "stored_marker", "event_id", "country_id",
+            "round_date", "value", reason.alias("reason"), "baseline",
+            F.when(blocked & (F.col("value") > 0), F.col("blocker.id")).alias("blocker_id"),
+            F.when(blocked & (F.col("value") > 0), F.col("blocker.value")).alias("blocker_value"),
+            F.when(blocked & (F.col("value") > 0), F.col("blocker.date")).alias("blocker_date"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+SWEEP_YEARS = range(2003, 2027)
+
+
+def audit_year_sweep(spark: SparkSession, path: str, years=SWEEP_YEARS) -> DataFrame:
+    """Run the inconsistency report for every audit year and count disagreements per year.
+
+    A result's round number and date do not depend on the audit year (the year filter
+    keeps or drops whole competitions), so results are dated once and each dated result
+    is repeated for every audit year up to its competition's year. Baselines are built per
+    audit year from one pass over the history. All record scopes are then split by
+    ``audit_year`` as well, so the whole sweep is one audit plan over the repeated rows.
+    """
+    years = list(years)
+    first, last = min(years), max(years)
+    by = ("audit_year",)
+    a = RecordAudit(TableSet.from_folder(spark, path), first)
+    dated = a.dated.withColumn(
+        "audit_year",
+        F.explode(F.sequence(F.lit(first), F.least(suffix_year("competition_id"), F.lit(last)))),
+    )
+    fine = base.fine_baselines_by_year(
+        a.tables.concise_single_results, a.tables.concise_average_results, years
+    )
+    candidates = records.record_candidates(dated, base.national(fine, by), by)
+    national = records.national_records(candidates, False, by)
+    wider = records.wider_records(
+        national, a.tables.countries, base.continental(fine, by), base.world(fine, by), False, by
+    )
+    audited = reconcile.marker_actions(records.record_labels(wider))
+    report = reconcile.inconsistencies(audited)
+    counts = report.groupBy("audit_year").agg(
+        F.count("*").alias("report_rows"),
+        F.count("single_action").alias("single_actions"),
+        F.count("average_action").alias("average_actions"),
+    )
+    every_year = spark.range(first, last + 1).select(F.col("id").cast("int").alias("audit_year"))
+    zero = F.lit(0).cast("long")
+    return every_year.join(counts, "audit_year", "left").select(
+        F.col("audit_year").cast("int").alias("year"),
+        F.coalesce("report_rows", zero).alias("report_rows"),
+        F.coalesce("single_actions", zero).alias("single_actions"),
+        F.coalesce("average_actions", zero).alias("average_actions"),
+    )

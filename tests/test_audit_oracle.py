@@ -26,3 +26,39 @@ def test_stage_matches_sql_odd(spark, odd, name):
 def test_audit_other_year(spark, sf001):
     df = audit.records_audit(spark, sf001, year=2012)
     assert_same_rows(df, duck(sf001), audit_sql("records_audit", year=2012), "records_audit 2012")
+
+
+def test_year_sweep_equals_separate_audits(spark, sf001):
+    from recordwatch.plans.audit import RecordAudit
+    from recordwatch.sources.tables import TableSet
+
+    years = range(2016, 2021)
+    sweep = {r["year"]: tuple(r)[1:] for r in audit.audit_year_sweep(spark, sf001, years).collect()}
+    tables = TableSet.from_folder(spark, sf001)
+    for y in years:
+        report = RecordAudit(tables, y).report
+        expected = (
+            report.count(),
+            report.where("single_action IS NOT NULL").count(),
+            report.where("average_action IS NOT NULL").count(),
+        )
+        assert sweep[y] == expected, y
+
+
+def test_record_blockers_name_a_strictly_better_earlier_result(spark, sf001):
+    blockers = audit.record_blockers(spark, sf001).collect()
+    removals = audit.marker_actions(spark, sf001).where(
+        "single_action LIKE 'single: remove%' OR average_action LIKE 'average: remove%'"
+    )
+    n_removals = sum(
+        (r["single_action"] or "").startswith("single: remove") + (r["average_action"] or "").startswith("average: remove")
+        for r in removals.collect()
+    )
+    assert len(blockers) == n_removals
+    dated = {r["results_id"]: r for r in audit.dated_results(spark, sf001).collect()}
+    for b in blockers:
+        if b["reason"] == "blocked":
+            blocker = dated[b["blocker_id"]]
+            assert blocker["round_date"] <= b["round_date"]
+            assert blocker["event_id"] == b["event_id"] and blocker["country_id"] == b["country_id"]
+            assert b["blocker_value"] < b["value"]
