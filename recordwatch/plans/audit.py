@@ -22,7 +22,7 @@ from recordwatch.functions.codes import suffix_year
 from recordwatch.functions.markers import is_marked
 from recordwatch.operators import baselines as base
 from recordwatch.operators import reconcile, records, rounds
-from recordwatch.sources.sinks import materialize, read_target, replace_table
+from recordwatch.sources.sinks import materialize, read_target, replace_table, shared_stage
 from recordwatch.sources.tables import TableSet
 
 DEFAULT_YEAR = 2019
@@ -90,7 +90,10 @@ class RecordAudit:
     @cached_property
     def fine_baselines(self) -> DataFrame:
         t = self.tables
-        return base.fine_baselines(t.concise_single_results, t.concise_average_results, self.year)
+        # Small (one row per country, continent and event) and read by three scopes.
+        return shared_stage(
+            base.fine_baselines(t.concise_single_results, t.concise_average_results, self.year)
+        )
 
     @cached_property
     def national_baselines(self) -> DataFrame:
@@ -107,7 +110,8 @@ class RecordAudit:
     # Records ----------------------------------------------------------------------------
     @cached_property
     def candidates(self) -> DataFrame:
-        return records.record_candidates(self.dated, self.national_baselines)
+        # Read twice by the national step (daily aggregate and join back).
+        return shared_stage(records.record_candidates(self.dated, self.national_baselines))
 
     @cached_property
     def national(self) -> DataFrame:

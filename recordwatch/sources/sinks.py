@@ -59,3 +59,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shared_stage(df: DataFrame) -> DataFrame:
+    """Materialize a stage that later steps read more than once, when the session allows it.
+
+    With ``spark.checkpoint.dir`` set, the stage is written there once (a reliable
+    checkpoint, so it also survives executor loss) and every later use reads those files.
+    Without it the stage stays lazy and is recomputed per use.
+    """
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return df
+    return materialize(df)
