@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordwatch.sources.sinks import shared_stage
+
 RANK_BUCKETS = 4096
 
 
@@ -29,7 +31,8 @@ def global_rank(df: DataFrame, value: str, out: str) -> DataFrame:
 
     The only value brought to the driver is the (min, max) pair that fixes the buckets.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n"))
+    # The histogram is read twice (its value range, then the ranks): materialize it once.
+    hist = shared_stage(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n")))
     bounds = hist.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return df.withColumn(out, F.lit(None).cast("long"))

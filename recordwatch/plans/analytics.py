@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordwatch.functions.attempts import attempts_array
 from recordwatch.functions.markers import canonical_case
 from recordwatch.operators.ranking import global_rank, grouped_rank, metric_rows, running_best_rows
+from recordwatch.sources.sinks import shared_stage
 from recordwatch.sources.tables import TableSet
 
 
@@ -159,7 +160,8 @@ def sum_of_ranks(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("person_id", "event_id")
         .agg(F.min("best").alias("value"))
     )
-    ranked = grouped_rank(pbs, ["event_id"], "value", "world_rank")
+    # Read for the per-event counts, the penalty total and the per-person sums.
+    ranked = shared_stage(grouped_rank(pbs, ["event_id"], "value", "world_rank"))
     per_event = ranked.groupBy("event_id").agg(F.count("*").alias("ranked"))
     penalty = events.join(per_event, "event_id", "left").select(
         (F.lit(1) + F.coalesce(F.col("ranked"), F.lit(0))).alias("penalty"), "event_id"

@@ -22,7 +22,7 @@ from recordwatch.functions.codes import suffix_year
 from recordwatch.functions.markers import is_marked
 from recordwatch.operators import baselines as base
 from recordwatch.operators import reconcile, records, rounds
-from recordwatch.sources.sinks import materialize, read_target, replace_table, shared_stage
+from recordwatch.sources.sinks import materialize, named_stage, read_target, replace_table, shared_stage
 from recordwatch.sources.tables import TableSet
 
 DEFAULT_YEAR = 2019
@@ -141,6 +141,23 @@ class RecordAudit:
     def fixes(self) -> DataFrame:
         return reconcile.marker_fixes(self.audit)
 
+    def publish(self, prefix: str = "") -> dict[str, DataFrame]:
+        """Register every stage as a session view (``<prefix>round_dates``, ...), replacing old ones."""
+        stages = {
+            "round_dates": self.round_dates,
+            "round_numbers": self.round_numbers,
+            "national_baselines": self.national_baselines,
+            "continental_baselines": self.continental_baselines,
+            "world_baselines": self.world_baselines,
+            "dated_results": self.dated,
+            "record_candidates": self.candidates,
+            "national_records": self.national,
+            "wider_records": self.wider,
+            "record_labels": self.labelled,
+            "records": self.audit,
+        }
+        return {name: named_stage(df, prefix + name) for name, df in stages.items()}
+
     def day_ranks(self) -> DataFrame:
         """Kept day bests and marked rows with their rank within (country, event, day).
 
