@@ -22,6 +22,7 @@ from recordwatch.functions.codes import suffix_year
 from recordwatch.functions.markers import is_marked
 from recordwatch.operators import baselines as base
 from recordwatch.operators import reconcile, records, rounds
+from recordwatch.operators.joins import bounded_broadcast
 from recordwatch.sources.sinks import materialize, named_stage, read_target, replace_table, shared_stage
 from recordwatch.sources.tables import TableSet
 
@@ -97,7 +98,8 @@ class RecordAudit:
 
     @cached_property
     def national_baselines(self) -> DataFrame:
-        return base.national(self.fine_baselines)
+        # One row per country and event: broadcast to the results once its size is checked.
+        return bounded_broadcast(base.national(self.fine_baselines))
 
     @cached_property
     def continental_baselines(self) -> DataFrame:
@@ -139,7 +141,8 @@ class RecordAudit:
 
     @cached_property
     def fixes(self) -> DataFrame:
-        return reconcile.marker_fixes(self.audit)
+        # Only disagreeing results: broadcast when small, so the results table is not shuffled.
+        return bounded_broadcast(reconcile.marker_fixes(self.audit))
 
     def publish(self, prefix: str = "") -> dict[str, DataFrame]:
         """Register every stage as a session view (``<prefix>round_dates``, ...), replacing old ones."""
