@@ -131,3 +131,29 @@ def audit_sql(name: str, year: int = 2019, guard_singles: bool | None = None) ->
         "{single_guard_y}", "AND y.best > 0" if guard_singles else ""
     )
     return stages + STAGE_QUERIES[name]
+
+
+AUDIT_DROPPED_RESULTS_SQL = """
+SELECT r.id, r.competition_id, r.event_id, r.round_type_id, r.country_id,
+       CASE WHEN r.competition_id NOT IN (SELECT id FROM competitions) THEN 'no_competition'
+            WHEN NOT EXISTS (SELECT 1 FROM competition_events e
+                             WHERE e.competition_id = r.competition_id AND e.event_id = r.event_id)
+                THEN 'no_competition_event'
+            WHEN r.round_type_id NOT IN (SELECT id FROM round_types) THEN 'no_round_type'
+            WHEN r.country_id NOT IN (SELECT id FROM countries) THEN 'no_country'
+       END AS reason,
+       coalesce(rtrim(r.regional_single_record) <> '', false)
+           OR coalesce(rtrim(r.regional_average_record) <> '', false) AS has_marker
+FROM results r
+WHERE TRY_CAST(right(r.competition_id, 4) AS INTEGER) >= 2019 AND reason IS NOT NULL
+"""
+
+
+def audit_year_sweep_sql(years=range(2003, 2027)) -> str:
+    """One inconsistency-report count per audit year, each a full run of the audit statement."""
+    parts = [
+        f"SELECT {y} AS year, count(*) AS report_rows, count(single_action) AS single_actions, "
+        f"count(average_action) AS average_actions FROM ({audit_sql('inconsistency_report', y)}) r{y}"
+        for y in years
+    ]
+    return "\nUNION ALL\n".join(parts)

@@ -62,3 +62,17 @@ def test_record_blockers_name_a_strictly_better_earlier_result(spark, sf001):
             assert blocker["round_date"] <= b["round_date"]
             assert blocker["event_id"] == b["event_id"] and blocker["country_id"] == b["country_id"]
             assert b["blocker_value"] < b["value"]
+
+
+def test_dropped_results_match_sql(spark, sf001):
+    from recordwatch.plans.audit_oracle import AUDIT_DROPPED_RESULTS_SQL
+
+    assert_same_rows(audit.audit_dropped_results(spark, sf001), duck(sf001), AUDIT_DROPPED_RESULTS_SQL, "dropped")
+
+
+def test_year_sweep_matches_sql(spark, sf001):
+    from recordwatch.plans.audit_oracle import audit_year_sweep_sql
+
+    years = range(2017, 2021)
+    df = audit.audit_year_sweep(spark, sf001, years)
+    assert_same_rows(df, duck(sf001), audit_year_sweep_sql(years), "sweep")
