@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordwatch.functions.codes import suffix_year
-from recordwatch.functions.markers import is_marked
+from recordwatch.functions.markers import is_marked, markers_differ
 from recordwatch.operators import baselines as base
 from recordwatch.operators import reconcile, records, rounds
 from recordwatch.operators.joins import bounded_broadcast
@@ -471,3 +471,33 @@ def audit_year_sweep(spark: SparkSession, path: str, years=SWEEP_YEARS) -> DataF
         F.coalesce("single_actions", zero).alias("single_actions"),
         F.coalesce("average_actions", zero).alias("average_actions"),
     )
+
+
+def competition_record_summary(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Recomputed records set or equalled at each competition from the audit year on.
+
+    One row per (competition_id, metric, kind) with kind 'NR', 'CR' (any continental code)
+    or 'WR', counting audited results whose recomputed label is of that kind, with the
+    number of those that already carry the same stored marker.
+    """
+    a = _audit(spark, path, year).audit
+    rows = a.select(
+        "competition_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("single").alias("metric"), F.col("calculated_single").alias("label"),
+                         F.col("stored_single").alias("stored")),
+                F.struct(F.lit("average").alias("metric"), F.col("calculated_average").alias("label"),
+                         F.col("stored_average").alias("stored")),
+            )
+        ).alias("m"),
+    ).select("competition_id", "m.metric", "m.label", "m.stored").where(
+        F.col("label").isNotNull() & (F.col("label") != "")
+    )
+    kind = F.when(F.col("label").isin("NR", "WR"), F.col("label")).otherwise(F.lit("CR"))
+    return rows.groupBy("competition_id", "metric", kind.alias("kind")).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.coalesce(~markers_differ(F.col("stored"), F.col("label")), F.lit(False))).alias(
+            "already_marked"
+        ),
+    )

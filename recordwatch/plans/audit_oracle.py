@@ -157,3 +157,20 @@ def audit_year_sweep_sql(years=range(2003, 2027)) -> str:
         for y in years
     ]
     return "\nUNION ALL\n".join(parts)
+
+
+COMPETITION_RECORD_SUMMARY_SQL = """
+SELECT competition_id, metric, kind, count(*) AS records,
+       count(*) FILTER (WHERE lower(strip_accents(rtrim(stored))) = lower(strip_accents(rtrim(label)))) AS already_marked
+FROM (
+    SELECT competition_id, 'single' AS metric, calculated_single AS label, stored_single AS stored,
+           CASE WHEN calculated_single IN ('NR', 'WR') THEN calculated_single ELSE 'CR' END AS kind
+    FROM audit WHERE calculated_single <> ''
+    UNION ALL
+    SELECT competition_id, 'average', calculated_average, stored_average,
+           CASE WHEN calculated_average IN ('NR', 'WR') THEN calculated_average ELSE 'CR' END
+    FROM audit WHERE calculated_average <> ''
+) x
+GROUP BY 1, 2, 3
+"""
+STAGE_QUERIES["competition_record_summary"] = COMPETITION_RECORD_SUMMARY_SQL
