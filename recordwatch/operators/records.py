@@ -62,13 +62,13 @@ def record_candidates(dated: DataFrame, national: DataFrame, by: tuple[str, ...]
     return dated.join(national, [*by, "country_id", "event_id"], "left").where(keep)
 
 
-def _running_min(daily: DataFrame, keys: list[str], cols: dict[str, str], frame: str = "rows") -> DataFrame:
+def _running_min(daily: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
     """Add running minima over days to a table with one row per (keys, round_date)."""
-    w = Window.partitionBy(*keys).orderBy("round_date")
-    if frame == "rows":
-        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w = (
+        Window.partitionBy(*keys)
+        .orderBy("round_date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return daily.withColumns({out: F.min(src).over(w) for out, src in cols.items()})
 
 
