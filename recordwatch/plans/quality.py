@@ -96,21 +96,39 @@ REFERENCES = [
 
 
 def referential_integrity_report(spark: SparkSession, path: str) -> DataFrame:
-    """Per reference between tables: child rows, rows pointing at nothing, and NULL references."""
+    """Per reference between tables: child rows, rows pointing at nothing, and NULL references.
+
+    Each child table is scanned once: it is left-joined to the distinct keys of all the
+    parents it references, and one aggregate counts every reference of that child.
+    """
     t = _tables(spark, path)
-    out = None
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, ccol, parent, pcol in REFERENCES:
-        keys = t[parent].select(F.col(pcol).alias("_v")).distinct().withColumn("_hit", F.lit(True))
-        joined = t[child].select(F.col(ccol).alias("_v")).join(keys, "_v", "left")
-        counts = joined.agg(
-            F.count("_v").alias("child_rows"),
-            F.count_if(F.col("_v").isNotNull() & F.col("_hit").isNull()).alias("dangling_rows"),
-            F.count_if(F.col("_v").isNull()).alias("null_rows"),
-        ).select(
-            F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"),
-            "child_rows", "dangling_rows", "null_rows",
-        )
-        out = counts if out is None else out.unionByName(counts)
+        by_child.setdefault(child, []).append((ccol, parent, pcol))
+    out = None
+    for child, refs in by_child.items():
+        joined = t[child].select(*{ccol for ccol, _, _ in refs})
+        aggs = []
+        for i, (ccol, parent, pcol) in enumerate(refs):
+            hit = f"_hit{i}"
+            keys = t[parent].select(F.col(pcol).alias(ccol)).distinct().withColumn(hit, F.lit(True))
+            joined = joined.join(keys, ccol, "left")
+            aggs += [
+                F.count(ccol).alias(f"c{i}"),
+                F.count_if(F.col(ccol).isNotNull() & F.col(hit).isNull()).alias(f"d{i}"),
+                F.count_if(F.col(ccol).isNull()).alias(f"n{i}"),
+            ]
+        counts = joined.agg(*aggs)
+        entries = [
+            F.struct(
+                F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"),
+                F.col(f"c{i}").alias("child_rows"), F.col(f"d{i}").alias("dangling_rows"),
+                F.col(f"n{i}").alias("null_rows"),
+            )
+            for i, (ccol, parent, pcol) in enumerate(refs)
+        ]
+        rows = counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 
