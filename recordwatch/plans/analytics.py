@@ -39,8 +39,10 @@ def current_records(spark: SparkSession, path: str) -> DataFrame:
     """
     t = _tables(spark, path)
     rows = metric_rows(dated_by_start(t), ["id", "event_id", "country_id", "start_date"])
+    # Result ids are unique, so counting rows counts distinct holders and stays a
+    # partial (map-side) aggregation.
     per_value = rows.groupBy("metric", "event_id", "country_id", "value").agg(
-        F.count_distinct("id").alias("n"), F.min("start_date").alias("d")
+        F.count("*").alias("n"), F.min("start_date").alias("d")
     )
 
     def best_entry(df: DataFrame, keys: list[str]) -> DataFrame:
