@@ -341,10 +341,12 @@ def upsert_record_markers(
         return changes
     merged = reconcile.apply_marker_fixes(
         current.select(*RESULTS_COLUMNS),
-        changes.select(
-            "id",
-            F.lit(True).alias("fix_single"), F.col("new_single"),
-            F.lit(True).alias("fix_average"), F.col("new_average"),
+        bounded_broadcast(
+            changes.select(
+                "id",
+                F.lit(True).alias("fix_single"), F.col("new_single"),
+                F.lit(True).alias("fix_average"), F.col("new_average"),
+            )
         ),
     )
     replace_table(materialize(merged), target)
