@@ -64,3 +64,12 @@ def test_ingest_writes_accepted_and_quarantine(spark, sf001):
     out = history.ingest_results(spark, sf001, target=base + "/accepted", quarantine=base + "/rejected")
     total = spark.read.parquet(f"{sf001}/results.parquet").count()
     assert out.count() + spark.read.parquet(base + "/rejected").count() == total
+
+
+def test_catalog_tables_give_the_same_audit(spark, sf001):
+    from recordwatch.sources.tables import SCHEMAS
+
+    for name in SCHEMAS:
+        spark.read.parquet(f"{sf001}/{name}.parquet").createOrReplaceTempView(name)
+    from_catalog = RecordAudit(TableSet.from_catalog(spark), 2019).audit
+    assert rows_of_spark(from_catalog) == rows_of_spark(audit.records_audit(spark, sf001))
