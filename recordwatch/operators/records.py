@@ -145,28 +145,33 @@ def national_records(candidates: DataFrame, guard_singles: bool = False, by: tup
            "nr_min_single", "nr_min_average")
 
 
-def wider_records(
-    national_flagged: DataFrame,
-    countries: DataFrame,
+def wider_rows(national_flagged: DataFrame, countries: DataFrame) -> DataFrame:
+    """Rows that hold or claim a national record, with their country's continent and its code.
+
+    Rows of countries missing from ``countries`` are dropped.
+    """
+    return national_flagged.where(
+        (F.col("NRsingle") == 1) | (F.col("NRaverage") == 1) | marked()
+    ).join(
+        countries.select(F.col("id").alias("country_id"), "continent_id"), "country_id"
+    ).withColumn("cr_id", record_code("continent_id"))
+
+
+def wider_flags(
+    rows: DataFrame,
     continental: DataFrame,
     world: DataFrame,
     guard_singles: bool = False,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Flag continental and world records among national-record or marked rows.
+    """Add CRsingle, CRaverage, WRsingle, WRaverage to the rows of :func:`wider_rows`.
 
-    Rows are joined to their country's continent (rows of unknown countries are dropped)
-    and get the continent's record code. The input here is only the rows that hold or
-    claim a national record; a running minimum changes value a few times per scope, so
-    this set stays small however large the results table is, and the continental and
-    world minima are plain RANGE windows over it (the frame includes the whole day).
+    The input is only the rows that hold or claim a national record; a running minimum
+    changes value a few times per scope, so this set stays small however large the
+    results table is, and the continental and world minima are plain RANGE windows over
+    it (the frame includes the whole day).
     """
     best, average = F.col("best"), F.col("average")
-    rows = national_flagged.where(
-        (F.col("NRsingle") == 1) | (F.col("NRaverage") == 1) | marked()
-    ).join(
-        countries.select(F.col("id").alias("country_id"), "continent_id"), "country_id"
-    ).withColumn("cr_id", record_code("continent_id"))
     rows = rows.join(continental, [*by, "continent_id", "event_id"], "left").join(
         world, [*by, "event_id"], "left"
     )
@@ -202,6 +207,18 @@ def wider_records(
     )
 
 
+def wider_records(
+    national_flagged: DataFrame,
+    countries: DataFrame,
+    continental: DataFrame,
+    world: DataFrame,
+    guard_singles: bool = False,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Flag continental and world records among national-record or marked rows."""
+    return wider_flags(wider_rows(national_flagged, countries), continental, world, guard_singles, by)
+
+
 def record_labels(flagged: DataFrame) -> DataFrame:
     """The widest record per metric: WR, else the continental code, else NR, else ''.
 

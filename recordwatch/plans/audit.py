@@ -58,10 +58,19 @@ class RecordAudit:
     stored markers were assigned that way.
     """
 
-    def __init__(self, tables: TableSet, year: int = DEFAULT_YEAR, guard_singles: bool = False):
+    def __init__(
+        self,
+        tables: TableSet,
+        year: int = DEFAULT_YEAR,
+        guard_singles: bool = False,
+        round_source: DataFrame | None = None,
+    ):
         self.tables = tables
         self.year = year
         self.guard_singles = guard_singles
+        # Results that number the rounds; all results by default. A caller auditing a
+        # subset of results passes every result of the competitions and events involved.
+        self.round_source = round_source
 
     # Rounds and dates -------------------------------------------------------------------
     @cached_property
@@ -73,13 +82,15 @@ class RecordAudit:
 
     @cached_property
     def round_numbers(self) -> DataFrame:
-        return rounds.round_numbers(self.tables.results, self.tables.round_types, self.year)
+        source = self.round_source if self.round_source is not None else self.tables.results
+        return rounds.round_numbers(source, self.tables.round_types, self.year)
 
     @cached_property
     def competition_rounds(self) -> DataFrame:
         t = self.tables
+        source = self.round_source if self.round_source is not None else t.results
         return rounds.competition_rounds(
-            t.results, t.competitions, t.competition_events, t.round_types,
+            source, t.competitions, t.competition_events, t.round_types,
             self.round_dates, self.year,
         )
 
@@ -132,8 +143,7 @@ class RecordAudit:
 
     @cached_property
     def audit(self) -> DataFrame:
-        out = reconcile.fix_statements(reconcile.marker_actions(self.labelled))
-        return out.select(*AUDIT_COLUMNS)
+        return finish_audit(self.wider)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -182,6 +192,12 @@ class RecordAudit:
         return out
 
 
+def finish_audit(wider: DataFrame) -> DataFrame:
+    """Labels, actions and fix statements for rows with all record flags; the 24 audit columns."""
+    out = reconcile.fix_statements(reconcile.marker_actions(records.record_labels(wider)))
+    return out.select(*AUDIT_COLUMNS)
+
+
 def _audit(spark: SparkSession, path: str, year: int, guard_singles: bool = False) -> RecordAudit:
     return RecordAudit(TableSet.from_folder(spark, path), year, guard_singles)
 

@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordwatch.operators import records
 from recordwatch.operators.ranking import metric_rows
-from recordwatch.plans.audit import AUDIT_COLUMNS, RecordAudit
-from recordwatch.sources.sinks import materialize, read_target, replace_table
+from recordwatch.plans.audit import AUDIT_COLUMNS, AUDIT_SCHEMA, RecordAudit, finish_audit
+from recordwatch.sources.sinks import materialize, read_target, replace_table, shared_stage
 from recordwatch.sources.tables import TableSet, schema_of
 
 
@@ -31,9 +32,9 @@ def results_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
-def _read_or_none(spark: SparkSession, target: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, target: str, schema=None) -> DataFrame | None:
     try:
-        df = read_target(spark, target)
+        df = read_target(spark, target, schema)
         df.schema  # resolve now, so a missing table is detected here
         return df
     except Exception as err:
@@ -189,17 +190,65 @@ def reaudit_events(
     return stored
 
 
+# Columns of a row that holds or claims a national record, as kept in the audit table.
+WIDER_INPUT = [
+    "continent_id", "cr_id", "results_id", "round_date", "person_id", "country_id",
+    "competition_id", "event_id", "round", "best", "average", "stored_single", "stored_average",
+    "NRsingle", "NRaverage",
+]
+
+
+def reaudit_touched(
+    tables: TableSet, new_results: DataFrame, target: str, year: int = 2019, guard_singles: bool = False
+) -> DataFrame:
+    """Merge newly posted results into the stored audit, recomputing only what they can change.
+
+    ``tables.results`` already holds the new results. New results can renumber the rounds
+    of their (competition, event) pairs, which re-dates every result of those pairs, so
+    the national scopes (event, country) of all those results are recomputed from their
+    results. The rows of untouched national scopes that hold or claim a national record
+    are taken from the stored audit unchanged. Continental and world flags are then
+    recomputed for the touched events over that small set of rows, and the partitions of
+    the touched events are replaced.
+    """
+    spark = tables.spark
+    results = tables.results
+    pairs = new_results.select("competition_id", "event_id").distinct()
+    scopes = shared_stage(
+        results.join(pairs, ["competition_id", "event_id"], "left_semi").select("event_id", "country_id").distinct()
+    )
+    events = scopes.select("event_id").distinct()
+    scoped = results.join(scopes, ["event_id", "country_id"], "left_semi")
+    a = RecordAudit(
+        tables.with_tables(results=scoped), year, guard_singles,
+        round_source=results.join(events, "event_id", "left_semi"),
+    )
+    fresh = records.wider_rows(a.national, tables.countries).select(*WIDER_INPUT)
+    stored = _read_or_none(spark, target, AUDIT_SCHEMA)
+    if stored is not None:
+        kept = (
+            stored.join(events, "event_id", "left_semi")
+            .join(scopes, ["event_id", "country_id"], "left_anti")
+            .select(*WIDER_INPUT)
+        )
+        fresh = fresh.unionByName(kept)
+    flagged = records.wider_flags(
+        fresh, a.continental_baselines, a.world_baselines, guard_singles
+    )
+    audit = materialize(finish_audit(flagged))
+    replace_table(audit, target, partition_by=["event_id"], dynamic_partitions=True)
+    return audit
+
+
 def incremental_records_audit(
     tables: TableSet, new_results: DataFrame, target: str, year: int = 2019
 ) -> DataFrame:
-    """Merge newly posted results into the stored audit at ``target``, re-auditing only touched events.
+    """Merge newly posted results into the stored audit at ``target`` (see :func:`reaudit_touched`).
 
     ``tables.results`` must already contain the new results (it is the whole results
-    table after posting); only events that occur in ``new_results`` are recomputed and
-    their partitions replaced. Returns the stored audit.
+    table after posting). Returns the stored audit.
     """
-    events = new_results.select("event_id").distinct()
-    reaudit_events(tables, tables.results, events, target, year)
+    reaudit_touched(tables, new_results, target, year)
     return audit_table(tables.spark, target)
 
 
@@ -230,8 +279,7 @@ def records_audit_stream(
             partition_by=["batch_id"], dynamic_partitions=True,
         )
         received = read_target(spark, accumulated).drop("batch_id")
-        events = batch.select("event_id").distinct()
-        reaudit_events(tables, received, events, target, year)
+        reaudit_touched(tables.with_tables(results=received), batch, target, year)
 
     return (
         stream.writeStream.foreachBatch(write)
