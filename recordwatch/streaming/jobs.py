@@ -274,11 +274,13 @@ def records_audit_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        # Partitioned by event as well, so the re-audit's joins on touched events can skip
+        # the rest of the received results (dynamic partition pruning).
         replace_table(
             batch.withColumn("batch_id", F.lit(batch_id)), accumulated,
-            partition_by=["batch_id"], dynamic_partitions=True,
+            partition_by=["event_id", "batch_id"], dynamic_partitions=True,
         )
-        received = read_target(spark, accumulated).drop("batch_id")
+        received = read_target(spark, accumulated).drop("batch_id").select(*schema_of("results").fieldNames())
         reaudit_touched(tables.with_tables(results=received), batch, target, year)
 
     return (
