@@ -60,3 +60,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for state and intermediate tables."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffles start with enough partitions that each holds about ``target_partition_bytes``
+    (and at least three waves of tasks); adaptive execution then coalesces small ones and
+    splits skewed ones. File splits are capped at the same size so scan tasks fit in
+    executor memory.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
