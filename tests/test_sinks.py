@@ -73,3 +73,16 @@ def test_catalog_tables_give_the_same_audit(spark, sf001):
         spark.read.parquet(f"{sf001}/{name}.parquet").createOrReplaceTempView(name)
     from_catalog = RecordAudit(TableSet.from_catalog(spark), 2019).audit
     assert rows_of_spark(from_catalog) == rows_of_spark(audit.records_audit(spark, sf001))
+
+
+def test_history_rebuild_overwrites_both_tables(spark, sf001):
+    base = tempfile.mkdtemp(prefix="history-")
+    for _ in range(2):
+        rebuilt = history.concise_results_rebuild(
+            spark, sf001, single_target=base + "/single", average_target=base + "/average"
+        )
+    single = spark.read.parquet(base + "/single")
+    average = spark.read.parquet(base + "/average")
+    assert "best" in single.columns and "average" in average.columns
+    assert single.count() == rebuilt.where("metric = 'single'").count()
+    assert average.count() == rebuilt.where("metric = 'average'").count()
