@@ -86,3 +86,16 @@ def test_history_rebuild_overwrites_both_tables(spark, sf001):
     assert "best" in single.columns and "average" in average.columns
     assert single.count() == rebuilt.where("metric = 'single'").count()
     assert average.count() == rebuilt.where("metric = 'average'").count()
+
+
+def test_history_merge_is_order_free_and_idempotent(spark, sf0001):
+    from recordwatch.operators.history import HISTORY_COLUMNS
+
+    tables = TableSet.from_folder(spark, sf0001)
+    batches = tables.results.randomSplit([1.0, 1.0, 1.0], seed=7)
+    target = tempfile.mkdtemp(prefix="merge-") + "/history"
+    for b in (batches[2], batches[0], batches[1], batches[0]):
+        history.merge_results_batch(spark, b, tables.competitions, tables.countries, target)
+    merged = history.history_table(spark, target)
+    rebuilt = history.concise_results_rebuild(spark, sf0001).select(*HISTORY_COLUMNS)
+    assert rows_of_spark(merged) == rows_of_spark(rebuilt)
