@@ -29,3 +29,10 @@ def utc_to_local(ts: Column | str, zone: Column | str) -> Column:
     NULL when the zone is NULL or unknown.
     """
     return F.convert_timezone(F.lit("UTC"), valid_zone(zone), _col(ts).cast("timestamp_ntz"))
+
+
+def utc_instant(ts: Column | str) -> Column:
+    """A stored UTC wall clock as a TIMESTAMP instant, whatever the session time zone is."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(ts).cast("timestamp_ntz")).cast(
+        "timestamp"
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recordwatch.functions.attempts import attempts_array
 from recordwatch.functions.markers import canonical_case
+from recordwatch.functions.zones import utc_instant
 from recordwatch.operators.ranking import global_rank, grouped_rank, metric_rows, running_best_rows
 from recordwatch.sources.sinks import shared_stage
 from recordwatch.sources.tables import TableSet
@@ -312,7 +313,8 @@ def late_postings(spark: SparkSession, path: str, days: int = 60) -> DataFrame:
     c = _tables(spark, path).competitions
     delay = F.datediff(F.to_date("results_posted_at"), F.col("end_date"))
     return c.where(F.col("results_posted_at").isNotNull() & (delay > days)).select(
-        F.col("id").alias("competition_id"), "end_date", "results_posted_at", delay.alias("delay_days")
+        F.col("id").alias("competition_id"), "end_date",
+        utc_instant("results_posted_at").alias("results_posted_at"), delay.alias("delay_days")
     )
 
 

@@ -18,7 +18,7 @@ from recordwatch.functions.codes import (
     suffix_digits_year,
 )
 from recordwatch.functions.markers import CANONICAL_MARKERS, canonical_marker
-from recordwatch.functions.zones import utc_to_local, valid_zone
+from recordwatch.functions.zones import utc_instant, utc_to_local, valid_zone
 from recordwatch.operators.baselines import history_values
 from recordwatch.operators.rounds import located_activities
 from recordwatch.sources.tables import TableSet
@@ -154,7 +154,9 @@ def schedule_code_check(spark: SparkSession, path: str) -> DataFrame:
         .when(code.rlike("-r[0-9][0-9]"), F.lit("round_over_9"))
         .when(valid_zone("timezone_id").isNull(), F.lit("bad_zone"))
     )
-    return j.select("venue_room_id", "activity_code", "end_time", reason.alias("reason")).where(
+    return j.select(
+        "venue_room_id", "activity_code", utc_instant("end_time").alias("end_time"), reason.alias("reason")
+    ).where(
         F.col("reason").isNotNull()
     )
 
@@ -236,7 +238,7 @@ def local_activity_times(spark: SparkSession, path: str) -> DataFrame:
     located = located_activities(t.schedule_activities, t.venue_rooms, t.competition_venues)
     local = utc_to_local("end_time", "timezone_id")
     return located.select(
-        "competition_id", "activity_code", "end_time", "timezone_id",
+        "competition_id", "activity_code", utc_instant("end_time").alias("end_time"), "timezone_id",
         local.alias("local_end"), F.to_date(local).alias("local_date"),
     )
 
