@@ -13,8 +13,10 @@ first aggregates the candidates to one row per (event, country, day) with partia
 aggregation, runs the running minimum over that calendar-bounded table, and joins it
 back on (event, country, day); Spark broadcasts the daily table when its measured size
 allows and otherwise sort-merge joins it with skewed keys split by adaptive execution.
-Only rows holding or claiming a national record reach the wider scopes, a set that grows
-with the number of records, not of results, so plain windows serve there.
+Only rows holding or claiming a national record reach the wider scopes. Stored markers
+can sit on any result, so that set is not bounded by the number of records either; the
+wider scopes use the same per-day aggregation, keyed by (event, continent, day) and
+(event, day).
 
 Because the baseline of a scope is the same for all of its rows, "the minimum over rows
 within the baseline equals x" is the same as "x is within the baseline and the minimum
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from recordwatch.functions.flags import flag, valid_value, within_baseline
 from recordwatch.functions.markers import is_marked, record_code
+from recordwatch.sources.sinks import shared_stage
 
 # Sort key for invalid values: larger than any score, so invalid values tie for last.
 INVALID_KEY_VALUE = 1 << 62
@@ -166,45 +169,54 @@ def wider_flags(
 ) -> DataFrame:
     """Add CRsingle, CRaverage, WRsingle, WRaverage to the rows of :func:`wider_rows`.
 
-    The input is only the rows that hold or claim a national record; a running minimum
-    changes value a few times per scope, so this set stays small however large the
-    results table is, and the continental and world minima are plain RANGE windows over
-    it (the frame includes the whole day).
+    The continental minima are aggregated per (event, continent, day) and the world minima
+    from those per (event, day); running minima over these calendar-bounded tables are
+    joined back, so no task holds a whole event however many rows claim a record. A
+    running minimum over days equals the SQL default RANGE frame, which sees the whole
+    current day.
     """
     best, average = F.col("best"), F.col("average")
-    rows = rows.join(continental, [*by, "continent_id", "event_id"], "left").join(
-        world, [*by, "event_id"], "left"
-    )
     single_value = F.when(valid_value(best), best) if guard_singles else best
     average_value = F.when(valid_value(average), average)
+    event = [*by, "event_id"]
+    # Read twice (daily minima, then the join back): written once rather than recomputed.
+    rows = shared_stage(rows)
+    continent_day = rows.groupBy(*event, "continent_id", "round_date").agg(
+        F.min(single_value).alias("cr_min_single"), F.min(average_value).alias("cr_min_average")
+    )
+    world_day = continent_day.groupBy(*event, "round_date").agg(
+        F.min("cr_min_single").alias("wr_min_single"), F.min("cr_min_average").alias("wr_min_average")
+    )
+    minima = _running_min(
+        continent_day, [*event, "continent_id"], {c: c for c in ("cr_min_single", "cr_min_average")}
+    ).join(
+        _running_min(world_day, event, {c: c for c in ("wr_min_single", "wr_min_average")}),
+        [*event, "round_date"],
+    )
+    rows = (
+        rows.join(continental, [*by, "continent_id", "event_id"], "left")
+        .join(world, event, "left")
+        .join(minima, [*event, "continent_id", "round_date"])
+    )
 
-    def up_to_day(*keys: str) -> Window:
-        return (
-            Window.partitionBy(*keys)
-            .orderBy("round_date")
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-
-    continent_w, world_w = up_to_day(*by, "event_id", "continent_id"), up_to_day(*by, "event_id")
-
-    def single_flag(base: str, w: Window) -> Column:
+    def single_flag(base: str, minimum: str) -> Column:
         ok = within_baseline(best, F.col(base))
         if guard_singles:
             ok = ok & valid_value(best)
-        return flag(ok & (best == F.min(single_value).over(w)))
+        return flag(ok & (best == F.col(minimum)))
 
-    def average_flag(base: str, w: Window) -> Column:
+    def average_flag(base: str, minimum: str) -> Column:
         ok = valid_value(average) & within_baseline(average, F.col(base))
-        return flag(ok & (average == F.min(average_value).over(w)))
+        return flag(ok & (average == F.col(minimum)))
 
     return rows.withColumns(
         {
-            "CRsingle": single_flag("old_cr_single", continent_w),
-            "CRaverage": average_flag("old_cr_average", continent_w),
-            "WRsingle": single_flag("old_wr_single", world_w),
-            "WRaverage": average_flag("old_wr_average", world_w),
+            "CRsingle": single_flag("old_cr_single", "cr_min_single"),
+            "CRaverage": average_flag("old_cr_average", "cr_min_average"),
+            "WRsingle": single_flag("old_wr_single", "wr_min_single"),
+            "WRaverage": average_flag("old_wr_average", "wr_min_average"),
         }
-    )
+    ).drop("cr_min_single", "cr_min_average", "wr_min_single", "wr_min_average")
 
 
 def wider_records(
