@@ -412,9 +412,12 @@ def record_blockers(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) ->
     for metric, value, base_col in (("single", "best", "old_nr_single"), ("average", "average", "old_nr_average")):
         v = F.col(value)
         eligible = (v > 0) & (F.col(base_col).isNull() | (v <= F.col(base_col)))
-        daily = kept.where(eligible).groupBy("event_id", "country_id", "round_date").agg(
-            F.min(F.struct(v.alias("value"), F.col("round_date").alias("date"), F.col("results_id").alias("id"))).alias("day_best")
+        # Every kept day gets a row (removals are kept rows), so each removal finds the
+        # running minimum of its own day even when none of that day's rows is eligible.
+        best_of_day = F.when(
+            eligible, F.struct(v.alias("value"), F.col("round_date").alias("date"), F.col("results_id").alias("id"))
         )
+        daily = kept.groupBy("event_id", "country_id", "round_date").agg(F.min(best_of_day).alias("day_best"))
         w = Window.partitionBy("event_id", "country_id").orderBy("round_date").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )

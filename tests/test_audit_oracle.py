@@ -64,6 +64,59 @@ def test_record_blockers_name_a_strictly_better_earlier_result(spark, sf001):
             assert b["blocker_value"] < b["value"]
 
 
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_record_blockers_match_brute_force(spark, folder, request):
+    """Each removal's reason and blocker, recomputed row by row in Python from the kept rows."""
+    from recordwatch.plans.audit import RecordAudit
+    from recordwatch.sources.tables import TableSet
+
+    path = request.getfixturevalue(folder)
+
+    a = RecordAudit(TableSet.from_folder(spark, path))
+    kept = a.national.select(
+        "results_id", "event_id", "country_id", "round_date", "best", "average",
+        "old_nr_single", "old_nr_average",
+    ).collect()
+    audited = a.audit.select("results_id", "single_action", "average_action").collect()
+    by_id = {r["results_id"]: r for r in kept}
+    by_scope = {}
+    for r in kept:
+        by_scope.setdefault((r["event_id"], r["country_id"]), []).append(r)
+    want = []
+    for row in audited:
+        for metric, value, base in (("single", "best", "old_nr_single"), ("average", "average", "old_nr_average")):
+            if not (row[f"{metric}_action"] or "").startswith(f"{metric}: remove"):
+                continue
+            r = by_id[row["results_id"]]
+            v, baseline = r[value], r[base]
+            eligible = [
+                (o[value], o["round_date"], o["results_id"])
+                for o in by_scope[(r["event_id"], r["country_id"])]
+                if o["round_date"] <= r["round_date"] and o[value] > 0
+                and (o[base] is None or o[value] <= o[base])
+            ]
+            blocker = min(eligible) if eligible else None
+            blocked = v > 0 and blocker is not None and blocker[0] < v
+            if v <= 0:
+                reason = "invalid_value"
+            elif blocked:
+                reason = "blocked"
+            elif baseline is not None and v > baseline:
+                reason = "above_baseline"
+            else:
+                reason = "not_a_day_best"
+            want.append((
+                r["results_id"], metric, reason, baseline,
+                blocker[2] if blocked else None, blocker[0] if blocked else None, blocker[1] if blocked else None,
+            ))
+    got = audit.record_blockers(spark, path).select(
+        "results_id", "metric", "reason", "baseline", "blocker_id", "blocker_value", "blocker_date"
+    ).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    assert want
+
+
 def test_dropped_results_match_sql(spark, sf001):
     from recordwatch.plans.audit_oracle import AUDIT_DROPPED_RESULTS_SQL
 
