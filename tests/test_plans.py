@@ -39,3 +39,36 @@ def test_history_filter_reaches_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(year,2019\)", plan)
     read = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert read and all("person_id" not in r for r in read)
+
+
+AGGREGATE_NODES = ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
+PASS_THROUGH_NODES = ("Sort", "Project", "Filter", "Exchange", "WholeStageCodegen", "InputAdapter")
+
+
+def window_inputs(df) -> list[str]:
+    """For each Window in the physical plan, the first node below it that is not a sort, projection or filter."""
+    found, stack = [], [df._jdf.queryExecution().sparkPlan()]
+    while stack:
+        node = stack.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        stack.extend(children)
+        if node.nodeName() != "Window":
+            continue
+        below = children[0]
+        while below.nodeName() in PASS_THROUGH_NODES or below.nodeName() == "Window":
+            below = below.children().apply(0)
+        found.append(below.nodeName())
+    return found
+
+
+@pytest.mark.parametrize(
+    "fn",
+    [audit.records_audit, audit.records_audit_guarded, audit.day_bests, audit.record_blockers,
+     analytics.record_progression, analytics.person_rankings],
+    ids=lambda f: f.__name__,
+)
+def test_windows_run_over_aggregates(spark, sf001, fn):
+    """Windows see one row per day or per distinct value, never every result of a scope."""
+    inputs = window_inputs(fn(spark, sf001))
+    assert inputs
+    assert all(name in AGGREGATE_NODES for name in inputs), inputs
