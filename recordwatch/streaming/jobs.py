@@ -51,7 +51,9 @@ def upsert_partitions(
     ``merge(stored, changes)`` returns the merged rows of the touched partitions.
     """
     changes = materialize(changes)
-    stored = _read_or_none(spark, target)
+    # Read with the batch's own types: inferred partition types would turn ids such as
+    # '333' into numbers.
+    stored = _read_or_none(spark, target, changes.schema)
     if stored is None:
         merged = changes
     else:
@@ -64,13 +66,22 @@ def upsert_partitions(
 # Personal bests -----------------------------------------------------------------------------
 
 
+# Partitions (hash buckets of person_id) of the personal-bests table. Raise it with the
+# table so that each bucket stays around a gigabyte.
+PERSON_BUCKETS = 16
+
+
 def personal_bests_stream(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1,
+    person_buckets: int = PERSON_BUCKETS,
 ):
     """Keep (person_id, event_id) -> best single, best average, results current in ``target``.
 
     The aggregation state lives in Spark's state store; each micro-batch emits the keys it
-    changed with their full current values, which replace the stored rows.
+    changed with their full current values, which replace the stored rows. The table is
+    partitioned by a hash bucket of the person, so partitions are even (one event can
+    hold half of all rows) and a batch rewrites only the buckets of the persons it
+    touches.
     """
     stream = results_stream(spark, source_dir, files_per_batch)
     bests = stream.groupBy("person_id", "event_id").agg(
@@ -84,7 +95,11 @@ def personal_bests_stream(
             kept = current.join(changes.select("person_id", "event_id"), ["person_id", "event_id"], "left_anti")
             return kept.unionByName(changes)
 
-        upsert_partitions(spark, batch, target, ["person_id", "event_id"], ["event_id"], merge)
+        bucket = F.pmod(F.xxhash64("person_id"), F.lit(person_buckets)).cast("int")
+        upsert_partitions(
+            spark, batch.withColumn("person_bucket", bucket), target, ["person_id", "event_id"],
+            ["person_bucket"], merge,
+        )
 
     return (
         bests.writeStream.outputMode("update")
