@@ -80,25 +80,35 @@ def current_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def record_progression(spark: SparkSession, path: str) -> DataFrame:
-    """Every result that set or equalled the record of its country, continent or the world on its day."""
+    """Every result that set or equalled the record of its country, continent or the world on its day.
+
+    Only the country scope reads every result. A result that equals the running best of
+    its continent or the world on its day also equals that of its country (the wider
+    minimum is never larger), and each scope's running best is set by rows that hold
+    their country's record, so the wider scopes run over the country hits alone.
+    """
     t = _tables(spark, path)
     rows = metric_rows(
         dated_by_start(t).join(_continents(t), "country_id", "left"),
         ["id", "event_id", "country_id", "continent_id", "start_date"],
     )
+    # Read by all three scopes.
+    country_hits = shared_stage(
+        running_best_rows(rows, ["metric", "event_id", "country_id"], "start_date", "value")
+    )
     scopes = [
-        ("country", F.col("country_id")),
-        ("continent", F.col("continent_id")),
-        ("world", F.lit("world")),
+        ("country", "country_id", country_hits),
+        ("continent", "continent_id", country_hits.where(F.col("continent_id").isNotNull())),
+        ("world", None, country_hits),
     ]
     out = None
-    for scope, scope_id in scopes:
-        scoped = rows.withColumn("scope", F.lit(scope)).withColumn("scope_id", scope_id).where(
-            F.col("scope_id").isNotNull()
-        )
-        hits = running_best_rows(scoped, ["metric", "scope", "scope_id", "event_id"], "start_date", "value")
+    for scope, scope_col, scoped in scopes:
+        keys = ["metric", "event_id"] + ([scope_col] if scope_col else [])
+        hits = scoped if scope == "country" else running_best_rows(scoped, keys, "start_date", "value")
         hits = hits.select(
-            "id", "metric", "scope", "scope_id", "event_id", "value", F.col("start_date").alias("record_date")
+            "id", "metric", F.lit(scope).alias("scope"),
+            (F.col(scope_col) if scope_col else F.lit("world")).alias("scope_id"),
+            "event_id", "value", F.col("start_date").alias("record_date"),
         )
         out = hits if out is None else out.unionByName(hits)
     return out
