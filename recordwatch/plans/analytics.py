@@ -145,11 +145,9 @@ def person_rankings(spark: SparkSession, path: str) -> DataFrame:
     )
     people = pbs.join(_person_country(t), "person_id").join(_continents(t), "country_id", "left")
     ranked = grouped_rank(people, ["metric", "event_id"], "value", "world_rank")
-    with_cont = ranked.where(F.col("continent_id").isNotNull())
-    cont = grouped_rank(with_cont, ["metric", "event_id", "continent_id"], "value", "continent_rank").select(
-        "metric", "person_id", "event_id", "continent_rank"
-    )
-    ranked = ranked.join(cont, ["metric", "person_id", "event_id"], "left")
+    # Persons without a known continent form their own histogram group, but a NULL key
+    # never matches the join back, so their continent_rank stays NULL.
+    ranked = grouped_rank(ranked, ["metric", "event_id", "continent_id"], "value", "continent_rank")
     ranked = grouped_rank(ranked, ["metric", "event_id", "country_id"], "value", "country_rank")
     return ranked.select(
         "metric", "person_id", "event_id", "value", "country_id", "world_rank", "continent_rank", "country_rank"
