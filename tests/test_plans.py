@@ -64,6 +64,7 @@ def window_inputs(df) -> list[str]:
 @pytest.mark.parametrize(
     "fn",
     [audit.records_audit, audit.records_audit_guarded, audit.day_bests, audit.record_blockers,
+     audit.audit_year_sweep, analytics.personal_best_progression,
      analytics.record_progression, analytics.person_rankings],
     ids=lambda f: f.__name__,
 )
