@@ -19,6 +19,10 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     check and the join read the same rows. Beyond the bound the join stays a shuffle join,
     whose skewed partitions adaptive execution splits.
     """
-    small = shared_stage(small)
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return broadcast_if_small(shared_stage(small), max_rows)
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The same for a side that is already stored, or cheap to count."""
+    n = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if n <= max_rows else stored

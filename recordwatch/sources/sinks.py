@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordwatch.sources.stages import stored
+
 
 def is_path(target: str) -> bool:
     """A target with a '/' or a URI scheme is a storage path; anything else is a catalog table."""
@@ -50,15 +52,13 @@ def replace_table(
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the session's checkpoint folder.
+    """Cut the lineage of ``df``: write it once below the session's checkpoint folder.
 
     Needed before overwriting a table that ``df`` is computed from, and it keeps a long
-    job restartable after executor loss without recomputing from the sources.
+    job restartable after executor loss without recomputing from the sources. The files go
+    when the application ends.
     """
-    from recordwatch.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored(df)
 
 
 def shared_stage(df: DataFrame) -> DataFrame:
