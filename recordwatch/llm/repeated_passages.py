@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,6 +217,28 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the repeated passages cut from their texts; all columns stay.
+
+    Texts that lose nothing stay as they are, line breaks included. Elsewhere kept words are
+    joined by one space. Documents of which nothing is left go.
+    """
+    found = repeated_windows(docs, id_col, text_col).withColumnsRenamed({"id": "_id", "places": "_places"})
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = pa.RecordBatch.from_arrays([batch.column(c) for c in ("_id", text_col, "_places")], ["id", "text", "places"])
+            texts = pa.concat_arrays([part.column("kept_text") for part in _cut(iter([own]))])
+            full = np.flatnonzero(pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+            held = [texts if name == text_col else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(held, names).take(pa.array(full))
+
+    joined = docs.join(found, docs[id_col] == found["_id"], "left")
+    changed = joined.filter("_places is not null").mapInArrow(cut, docs.schema)
+    return joined.filter("_places is null").select(*names).union(changed)
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Words removed from every document, with a digest of those that stay."""
     cut = without_repeats(spark.read.parquet(f"{tables}/documents.parquet"))

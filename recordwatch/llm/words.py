@@ -79,12 +79,16 @@ def slices(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         at = to
 
 
-def split_words(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of every text, a bounded number of bytes at a time."""
+def split_words(texts: pa.Array, limit: int = CHUNK_BYTES, plain: np.ndarray | None = None) -> Iterator[Words]:
+    """The words of every text, a bounded number of bytes at a time.
+
+    ``plain`` replaces each byte by its entry first, for instance capitals by small letters.
+    """
     data, offsets = text_bytes(texts)
     for at, to in slices(offsets, limit):
         bounds = offsets[at : to + 1] - offsets[at]
         own = data[offsets[at] : offsets[to]]
+        own = own if plain is None else plain[own]
         solid = ~_SPACE[own]
         before = np.empty_like(solid)
         before[:1] = False
