@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordwatch.llm.words import Words, mix, split_words, window_hashes, windows_within, word_hashes
+from recordwatch.operators.joins import broadcast_if_small
 from recordwatch.sources.stages import stored
 
 WINDOW_WORDS = 50
@@ -155,31 +156,43 @@ def _candidates(shared, cells: int):
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Windows of 50 words that also start in a document of a smaller id, as (id, places).
 
-    ``places`` lists, per document, the positions of their first words.
+    ``places`` lists, per document, the positions of their first words. It is null for a
+    document whose whole text an earlier one has: every window of it repeats.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter("id is not null")
-    length = source.agg(F.sum(F.length("text"))).first()[0] or 0
-    cells = sketch_cells(length)
-    shared = spark.sparkContext.broadcast(repeated_sketch(source.select("text"), cells))
-    windows = stored(source.mapInArrow(_candidates(shared, cells), "id long, place int, h1 long, h2 long"), "windows")
+
+    # The first of equal texts stands for all of them, so copies add no windows.
+    digests = stored(source.filter("text is not null").select("id", F.unhex(F.md5("text")).alias("digest"), F.length("text").alias("length")), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    copies = stored(digests.join(firsts, "digest").filter("id > first").select("id").distinct(), "copies")
+    originals = source.join(broadcast_if_small(copies), "id", "left_anti")
+
+    cells = sketch_cells(digests.agg(F.sum("length")).first()[0] or 0)
+    shared = spark.sparkContext.broadcast(repeated_sketch(originals.select("text"), cells))
+    windows = stored(originals.mapInArrow(_candidates(shared, cells), "id long, place int, h1 long, h2 long"), "windows")
     first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     later = windows.join(first.drop("last"), ["h1", "h2"]).filter("id > first")
-    return later.groupBy("id").agg(F.collect_set("place").alias("places"))
+    found = later.groupBy("id").agg(F.collect_set("place").alias("places"))
+    return found.union(copies.select("id", F.lit(None).cast("array<int>")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the words that the listed windows cover."""
+    """Remove the words that the listed windows cover, or all windows' words of a copy."""
     for batch in batches:
-        lists = batch.column(2).fill_null([]) if batch.column(2).null_count else batch.column(2)
+        lists = batch.column(2)
+        copied = batch.column(3).to_numpy(zero_copy_only=False).astype(bool)
+        lists = lists.fill_null([]) if lists.null_count else lists
         places, ends = lists.flatten().to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
         ends = ends - ends[0]
         for words in split_words(batch.column(1)):
-            n = len(words)
+            n, total = len(words), len(words.starts) + 1
             own = places[ends[words.at] : ends[words.at + n]].astype(np.int64)
             begin = own + np.repeat(words.first[:-1], np.diff(ends[words.at : words.at + n + 1]))
-            change = np.bincount(begin, minlength=len(words.starts) + 1) - np.bincount(begin + WINDOW_WORDS, minlength=len(words.starts) + 1)[: len(words.starts) + 1]
-            kept = np.cumsum(change)[:-1] == 0
+            change = np.bincount(begin, minlength=total) - np.bincount(begin + WINDOW_WORDS, minlength=total)
+            counts = words.counts()
+            whole = copied[words.at : words.at + n] & (counts >= WINDOW_WORDS)
+            kept = (np.cumsum(change)[: total - 1] == 0) & ~np.repeat(whole, counts)
             data, texts, removed = words.data.tobytes(), [], []
             for t in range(n):
                 a, b = words.first[t], words.first[t + 1]
@@ -207,11 +220,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     come. Kept words are joined by one space. Null texts have no words. Texts of rows that
     share an id are treated alike, each row for itself; rows without an id lose nothing.
     """
-    found = repeated_windows(docs, id_col, text_col)
+    found = repeated_windows(docs, id_col, text_col).withColumn("copied", F.col("places").isNull())
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return (
         source.join(found, "id", "left")
-        .select("id", "text", "places")
+        .select("id", "text", "places", F.coalesce("copied", F.lit(False)).alias("copied"))
         .mapInArrow(_cut, "id long, n_words long, n_removed long, kept_text string")
         .withColumnRenamed("id", id_col)
     )
@@ -223,20 +236,20 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Texts that lose nothing stay as they are, line breaks included. Elsewhere kept words are
     joined by one space. Documents of which nothing is left go.
     """
-    found = repeated_windows(docs, id_col, text_col).withColumnsRenamed({"id": "_id", "places": "_places"})
+    found = repeated_windows(docs, id_col, text_col).selectExpr("id as _id", "places as _places", "places is null as _copied")
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = pa.RecordBatch.from_arrays([batch.column(c) for c in ("_id", text_col, "_places")], ["id", "text", "places"])
+            own = pa.RecordBatch.from_arrays([batch.column(c) for c in ("_id", text_col, "_places", "_copied")], ["id", "text", "places", "copied"])
             texts = pa.concat_arrays([part.column("kept_text") for part in _cut(iter([own]))])
             full = np.flatnonzero(pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
             held = [texts if name == text_col else batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(held, names).take(pa.array(full))
 
     joined = docs.join(found, docs[id_col] == found["_id"], "left")
-    changed = joined.filter("_places is not null").mapInArrow(cut, docs.schema)
-    return joined.filter("_places is null").select(*names).union(changed)
+    changed = joined.filter("_id is not null").mapInArrow(cut, docs.schema)
+    return joined.filter("_id is null").select(*names).union(changed)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

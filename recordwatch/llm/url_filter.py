@@ -104,11 +104,12 @@ def _limit(labelled: DataFrame) -> float:
     good, bad = sum(b[1] for b in bins), sum(b[2] for b in bins)
     if not good or not bad:
         return 0.0
-    limit, least, lost, passed = bins[0][0], 1.0, 0, bad
+    limit, least, lost, passed, before = 0.0, 2.0, 0, bad, bins[0][0]
     for step_now, allow, block in bins:
         if lost / good + passed / bad < least:
-            limit, least = step_now, lost / good + passed / bad
-        lost, passed = lost + allow, passed - block
+            # Halfway between the scores on either side.
+            limit, least = (before + 1 + step_now) / 2, lost / good + passed / bad
+        lost, passed, before = lost + allow, passed - block, step_now
     return limit / SCORE_STEPS
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -107,7 +108,7 @@ def timestamp(date: str) -> str:
 
 def _open(path: str):
     source, name = fs.FileSystem.from_uri(path)
-    return source.open_input_file(name)
+    return io.BufferedReader(source.open_input_file(name))
 
 
 def _member(headers: list[tuple[str, str]], block: bytes) -> bytes:
