@@ -337,6 +337,15 @@ def apply_fixes(
     return replace_table(fixed, target)
 
 
+def store_results(results: DataFrame, target: str) -> DataFrame:
+    """Store a results table partitioned by ``competition_year``, for :func:`upsert_record_markers`."""
+    return replace_table(_with_year(results.select(*RESULTS_COLUMNS)), target, partition_by=["competition_year"])
+
+
+def _with_year(results: DataFrame) -> DataFrame:
+    return results.withColumn("competition_year", F.coalesce(suffix_year("competition_id"), F.lit(0)).cast("int"))
+
+
 def upsert_record_markers(
     spark: SparkSession, path: str, year: int = DEFAULT_YEAR, target: str | None = None
 ) -> DataFrame:
@@ -344,8 +353,8 @@ def upsert_record_markers(
 
     Returns the rows whose markers change: (id, old_single, old_average, new_single,
     new_average). Without ``target`` the changes are computed against the input results.
-    With ``target`` (a stored copy of results) only rows whose markers differ from the
-    fixes are changed, the merged table replaces the target, and a rerun returns no rows.
+    ``target`` is a table that :func:`store_results` wrote. Only its partitions with changes
+    are read again and replaced; a rerun changes nothing and returns no rows.
     """
     a = _audit(spark, path, year)
     fixes = a.fixes
@@ -353,10 +362,12 @@ def upsert_record_markers(
         return reconcile.marker_changes(a.tables.results, fixes)
     current = read_target(spark, target)
     changes = materialize(reconcile.marker_changes(current, fixes))
-    if changes.isEmpty():
+    # At most one short row for each calendar year.
+    years = [r[0] for r in current.join(bounded_broadcast(changes.select("id")), "id", "left_semi").select("competition_year").distinct().collect()]
+    if not years:
         return changes
     merged = reconcile.apply_marker_fixes(
-        current.select(*RESULTS_COLUMNS),
+        current.where(F.col("competition_year").isin(years)).select(*RESULTS_COLUMNS),
         bounded_broadcast(
             changes.select(
                 "id",
@@ -365,7 +376,7 @@ def upsert_record_markers(
             )
         ),
     )
-    replace_table(materialize(merged), target)
+    replace_table(materialize(_with_year(merged)), target, partition_by=["competition_year"], dynamic_partitions=True)
     return changes
 
 
@@ -401,9 +412,10 @@ def record_blockers(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) ->
 
     For every audited result told to remove a stored marker, per metric: ``reason`` is
     'invalid_value' (the value is not a valid result), 'blocked' (an audited result of the
-    same event and country on the same or an earlier day is strictly better; it is named,
-    the best and earliest such), or 'above_baseline' (worse than the national best before
-    the audit year, which is given). The blocker comes from a running minimum of
+    same event and country on the same or an earlier day sorts before it; it is named, the
+    least and earliest such; an invalid single sorts before all valid ones), 'above_baseline'
+    (worse than the national best before the audit year, which is given), or
+    'not_a_day_best' (none of these). The blocker comes from a running minimum of
     (value, date, id) over the per-day table, so no scope is gathered into one task.
     """
     a = _audit(spark, path, year)
@@ -411,7 +423,9 @@ def record_blockers(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) ->
     out = None
     for metric, value, base_col in (("single", "best", "old_nr_single"), ("average", "average", "old_nr_average")):
         v = F.col(value)
-        eligible = (v > 0) & (F.col(base_col).isNull() | (v <= F.col(base_col)))
+        # The default audit lets an invalid single block later ones, so it can be the blocker.
+        counts = F.lit(True) if metric == "single" else v > 0
+        eligible = counts & (F.col(base_col).isNull() | (v <= F.col(base_col)))
         # Every kept day gets a row (removals are kept rows), so each removal finds the
         # running minimum of its own day even when none of that day's rows is eligible.
         best_of_day = F.when(

@@ -53,15 +53,17 @@ def merge_results_batch(
     Rerunning a batch leaves the table unchanged. Returns the stored table.
     """
     touched = history.touched_keys(batch, competitions)
+    fresh = history.rebuild(batch, competitions, countries).select(*history.HISTORY_COLUMNS)
     try:
-        stored = read_target(spark, target).select(*history.HISTORY_COLUMNS)
+        # The declared schema also reads a table that holds no rows yet.
+        stored = read_target(spark, target, fresh.schema).select(*history.HISTORY_COLUMNS)
         current = stored.join(touched, ["metric", "year"], "left_semi")
     except Exception as err:  # no table yet: start from an empty history
         if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
             raise
         current = None
     if current is None:
-        merged = history.rebuild(batch, competitions, countries)
+        merged = fresh
     else:
         merged = history.merge(current, batch, competitions, countries)
     merged = materialize(merged.select(*history.HISTORY_COLUMNS))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +42,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the session names.
 
     Jobs that must cut lineage or keep streaming state put their files under this
-    folder. It has to be a location every executor can reach, so it is never chosen
-    here: set ``spark.checkpoint.dir`` (or call ``SparkContext.setCheckpointDir``).
+    folder. It has to be a location every executor can reach, so on a cluster it is never
+    chosen here: set ``spark.checkpoint.dir`` (or call ``SparkContext.setCheckpointDir``).
+    A local session, whose executor is this process, gets a temporary folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if current:
             spark.sparkContext.setCheckpointDir(current)
+    if not current and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recordwatch-"))
+        current = spark.sparkContext.getCheckpointDir()
     if not current:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -57,11 +62,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder, for state and intermediate tables."""
-    return os.path.join(checkpoint_dir(spark), *parts)
-
-
 def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Partition settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 

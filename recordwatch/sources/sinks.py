@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordwatch.sources.stages import stored
 
 
+# A large partition is written by up to this many tasks.
+FILES_PER_PARTITION = 8
+
+
 def is_path(target: str) -> bool:
     """A target with a '/' or a URI scheme is a storage path; anything else is a catalog table."""
     return "/" in target or ":" in target
@@ -39,6 +44,9 @@ def replace_table(
     reads from ``target`` itself, cut its lineage first (see :func:`materialize`).
     """
     spark = df.sparkSession
+    if partition_by:
+        # Rows of a partition meet in few tasks, so that each writes few files.
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_PARTITION)))
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,13 +70,5 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def shared_stage(df: DataFrame) -> DataFrame:
-    """Materialize a stage that later steps read more than once, when the session allows it.
-
-    With ``spark.checkpoint.dir`` set, the stage is written there once (a reliable
-    checkpoint, so it also survives executor loss) and every later use reads those files.
-    Without it the stage stays lazy and is recomputed per use.
-    """
-    spark = df.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        return df
-    return materialize(df)
+    """Store a stage that later steps read more than once, so that it is computed once."""
+    return stored(df)

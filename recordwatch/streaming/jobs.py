@@ -66,22 +66,16 @@ def upsert_partitions(
 # Personal bests -----------------------------------------------------------------------------
 
 
-# Partitions (hash buckets of person_id) of the personal-bests table. Raise it with the
-# table so that each bucket stays around a gigabyte.
-PERSON_BUCKETS = 16
-
-
 def personal_bests_stream(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1,
-    person_buckets: int = PERSON_BUCKETS,
 ):
     """Keep (person_id, event_id) -> best single, best average, results current in ``target``.
 
     The aggregation state lives in Spark's state store; each micro-batch emits the keys it
     changed with their full current values, which replace the stored rows. The table is
-    partitioned by a hash bucket of the person, so partitions are even (one event can
-    hold half of all rows) and a batch rewrites only the buckets of the persons it
-    touches.
+    partitioned by the first four characters of the person id, the year of their first
+    competition. A person's partition never changes, and the table gains partitions as new
+    persons come. A batch rewrites only the partitions of the persons that it touches.
     """
     stream = results_stream(spark, source_dir, files_per_batch)
     bests = stream.groupBy("person_id", "event_id").agg(
@@ -95,10 +89,10 @@ def personal_bests_stream(
             kept = current.join(changes.select("person_id", "event_id"), ["person_id", "event_id"], "left_anti")
             return kept.unionByName(changes)
 
-        bucket = F.pmod(F.xxhash64("person_id"), F.lit(person_buckets)).cast("int")
+        cohort = F.substring("person_id", 1, 4)
         upsert_partitions(
-            spark, batch.withColumn("person_bucket", bucket), target, ["person_id", "event_id"],
-            ["person_bucket"], merge,
+            spark, batch.withColumn("person_cohort", cohort), target, ["person_id", "event_id"],
+            ["person_cohort"], merge,
         )
 
     return (

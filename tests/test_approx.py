@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duck
+from table_rows import duck
 
 from recordwatch.plans import analytics
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from table_rows import assert_same_rows, duck
 
 from recordwatch.plans import audit
 from recordwatch.plans.audit_oracle import STAGE_QUERIES, audit_sql
@@ -93,7 +93,7 @@ def test_record_blockers_match_brute_force(spark, folder, request):
             eligible = [
                 (o[value], o["round_date"], o["results_id"])
                 for o in by_scope[(r["event_id"], r["country_id"])]
-                if o["round_date"] <= r["round_date"] and o[value] > 0
+                if o["round_date"] <= r["round_date"] and (metric == "single" or o[value] > 0)
                 and (o[base] is None or o[value] <= o[base])
             ]
             blocker = min(eligible) if eligible else None

@@ -6,7 +6,7 @@ import datetime as dt
 
 import duckdb
 import pandas as pd
-from conftest import rows_of_spark
+from table_rows import rows_of_spark
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -107,6 +107,6 @@ def test_audit_matches_sql_and_nests(spark, rows, hist, guard):
 def rows_of_spark_like(rows):
     from collections import Counter
 
-    from conftest import _norm
+    from table_rows import _norm
 
     return Counter(tuple(_norm(v) for v in r) for r in rows)

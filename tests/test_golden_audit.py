@@ -9,8 +9,9 @@ import datetime as dt
 
 import pytest
 
-from recordwatch.plans.audit import RecordAudit
+from recordwatch.plans.audit import RecordAudit, record_blockers
 from recordwatch.sources.tables import TableSet, schema_of
+from table_rows import TABLES
 
 COUNTRIES = [
     ("USA", "USA", "_North America"),
@@ -134,6 +135,15 @@ def test_invalid_marked_single_blocks_others(spark):
     assert {i: got[i]["calculated_average"] for i in same} == {i: EXPECTED[i][3] for i in same}
 
 
+def test_invalid_marked_single_is_named_as_blocker(spark, tmp_path):
+    extra = [*RESULTS, (14, "A2019", "f", "France", -1, -1, "NR", None), (20, "B2019", "f", "France", 600, -1, "NR", None)]
+    tables = build(spark, results=extra)
+    for name in TABLES:
+        getattr(tables, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.results_id: r for r in record_blockers(spark, str(tmp_path)).where("metric = 'single'").collect()}
+    assert (found[20].reason, found[20].blocker_id, found[20].blocker_value) == ("blocked", 14, -1)
+
+
 def test_guarded_singles(spark):
     extra = [*RESULTS, (14, "A2019", "f", "France", -1, -1, "NR", None)]
     got = audit_rows(spark, guard=True, results=extra)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
-from conftest import rows_of_spark
+from table_rows import rows_of_spark
 
 from recordwatch.plans import audit, history
 from recordwatch.plans.audit import RecordAudit
@@ -26,13 +27,20 @@ def test_apply_fixes_writes_a_new_table(spark, sf001):
     assert rows_of_spark(fixed) == rows_of_spark(audit.apply_fixes(spark, sf001))
 
 
+def _files(folder: str) -> set[str]:
+    return {str(p.relative_to(folder)) for p in Path(folder).rglob("*.parquet")}
+
+
 def test_upsert_record_markers_is_idempotent(spark, sf001):
     target = tempfile.mkdtemp(prefix="upsert-") + "/results"
-    spark.read.parquet(f"{sf001}/results.parquet").write.parquet(target)
+    audit.store_results(spark.read.parquet(f"{sf001}/results.parquet"), target)
+    before = _files(target)
     changed = audit.upsert_record_markers(spark, sf001, target=target).collect()
     assert len(changed) == audit.upsert_record_markers(spark, sf001).count() > 0
     again = audit.upsert_record_markers(spark, sf001, target=target).collect()
     assert again == []
+    years = {p.split("/")[0] for p in before ^ _files(target)}
+    assert years and all(int(y.split("=")[1]) >= audit.DEFAULT_YEAR for y in years)
     stored = spark.read.parquet(target).select(*audit.RESULTS_COLUMNS)
     assert rows_of_spark(stored) == rows_of_spark(audit.apply_fixes(spark, sf001))
 
@@ -99,3 +107,12 @@ def test_history_merge_is_order_free_and_idempotent(spark, sf0001):
     merged = history.history_table(spark, target)
     rebuilt = history.concise_results_rebuild(spark, sf0001).select(*HISTORY_COLUMNS)
     assert rows_of_spark(merged) == rows_of_spark(rebuilt)
+
+
+def test_history_merge_after_a_batch_without_valid_results(spark, sf0001):
+    tables = TableSet.from_folder(spark, sf0001)
+    target = tempfile.mkdtemp(prefix="merge-") + "/history"
+    for batch in (tables.results.where("best <= 0 and average <= 0").limit(5), tables.results):
+        history.merge_results_batch(spark, batch, tables.competitions, tables.countries, target)
+    rebuilt = history.concise_results_rebuild(spark, sf0001)
+    assert rows_of_spark(history.history_table(spark, target)) == rows_of_spark(rebuilt)
