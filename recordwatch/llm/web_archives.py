@@ -189,7 +189,9 @@ def convert(archives: DataFrame, folder: str, order_header: str | None = None, l
     )
     refers = F.when(F.col("full") != F.col("record"), F.col("full")).alias("refers_to")
     plan = records.join(full, ["digest", "bytes"], "left").select("path", "number", refers)
-    return stored(plan.groupBy("path").applyInArrow(write, "path string"), "warc-files")
+    # A stated number of partitions keeps small plans of large archives from meeting in one task.
+    spread = plan.repartition(max(1, archives.count()), "path")
+    return stored(spread.groupBy("path").applyInArrow(write, "path string"), "warc-files")
 
 
 def read_warc(archives: DataFrame, http_header: str | None = None) -> DataFrame:
