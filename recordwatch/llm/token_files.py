@@ -7,7 +7,7 @@ present confidence is mixed into the probabilities of "order 2 is right", "order
 predicted follows literally.
 
 Blocks of up to BLOCK ids start with fresh models and carry a checksum, so each can be read
-alone. All blocks of a file are coded side by side, one id of each at a time, as numpy vectors.
+alone. Thousands of blocks are coded side by side, one id of each at a time, as numpy vectors.
 
 A file is: MAGIC; the number of documents and of blocks (two unsigned 64-bit integers); the
 document ids (64-bit) and their token counts (64-bit); for each block its number of ids, number
@@ -18,9 +18,11 @@ All integers have their low byte first. Token ids are below 65,536.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,18 @@ from pyspark.sql import functions as F
 from recordwatch.sources.stages import new_folder, remove_at_exit, stored
 
 MAGIC = b"RWTOKEN1"
-BLOCK = 4096
+BLOCK = 1024
+# So many blocks are coded side by side; their models stay in the processor's cache.
+LANES = 2048
 # A file takes documents until it has about this many ids.
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
+# Each worker remembers the ids of about this many words.
+REMEMBERED = 250_000
 
-_SLOTS = 1024
+_SLOTS = 256
 _TOP = 65024
 _U = np.uint64
+_WORD, _HALF, _LOW = _U(32), _U(16), _U(0xFFFFFFFF)
 
 
 class _Model:
@@ -50,51 +57,68 @@ class _Model:
         self.after = [np.zeros(lanes * _SLOTS, np.int32) for _ in range(2)]
         self.prevailing, self.lead = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
         self.right = np.full((3, lanes * 4, 3), _TOP // 8, np.int32)
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids that orders 2, 1 and 0 predict in the first n blocks, and the upper ends of the
-        code ranges for each of them being right."""
-        last, before, base = self.last[:n], self.before[:n], self.base[:n]
-        self.at = [base + ((last * 40503 + before * 30011) >> 3) % _SLOTS, base + last % _SLOTS]
-        held = [table[at] for table, at in zip(self.after, self.at)]
-        self.held = held
-        lane = self.lane[:n] * 4
-        self.rows = [lane + (held[0] & 3), lane + (held[1] & 3), lane + np.minimum(self.lead[:n] >> 2, 3)]
-        share = (self.right[0][self.rows[0]] + self.right[1][self.rows[1]] + 2 * self.right[2][self.rows[2]]) >> 2
-        return np.stack([held[0] >> 2, held[1] >> 2, self.prevailing[:n]]), np.cumsum(share + 8, axis=1).T
+        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+
+    def predict(self, n: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The ids that orders 2, 1 and 0 predict in the first n blocks, and the borders of the
+        code ranges for each of them being right and for none."""
+        last, base, lane = self.last[:n], self.base[:n], self.lane[:n] * 4
+        self.at = [base + (last * 5 + self.before[:n] * 11) % _SLOTS, base + last % _SLOTS]
+        self.held = [table.take(at) for table, at in zip(self.after, self.at)]
+        sure = [self.held[0] & 3, self.held[1] & 3, np.minimum(self.lead[:n] >> 2, 3)]
+        self.rows = [lane + s for s in sure]
+        self.odds = [right.take(row, axis=0) for right, row in zip(self.right, self.rows)]
+        share = ((self.odds[0] + self.odds[1] + 2 * self.odds[2]) >> 2) + 8
+        borders = np.zeros((5, n), np.int64)
+        for order in range(3):
+            np.add(borders[order], share[:, order], out=borders[order + 1])
+        borders[4] = 65536
+        return [self.held[0] >> 2, self.held[1] >> 2, self.prevailing[:n]], borders
 
     def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
         """Take in the ids; ``which`` is the first order that was right, 3 for none."""
         n = len(ids)
-        won = np.zeros((n, 4), np.int32)
-        won[self.lane[:n], which] = _TOP
-        won = won[:, :3]
-        for right, row in zip(self.right, self.rows):
-            old = right[row]
+        won = _WON.take(which, axis=0)
+        for right, row, old in zip(self.right, self.rows, self.odds):
             right[row] = old + ((won - old) >> 5)
         for table, at, held in zip(self.after, self.at, self.held):
-            hit = (held >> 2) == ids
             sure = held & 3
-            table[at] = np.where(hit, held + (sure < 3), np.where(sure > 0, held - 1, ids << 2))
-        same = self.prevailing[:n] == ids
-        lead = self.lead[:n] + np.where(same, 1, -1)
-        self.prevailing[:n] = np.where(lead < 0, ids, self.prevailing[:n])
-        self.lead[:n] = np.maximum(lead, 0)
+            table[at] = np.where(held >> 2 == ids, held + (sure < 3), np.where(sure > 0, held - 1, ids << 2))
+        lead = self.lead[:n] + np.where(self.prevailing[:n] == ids, 1, -1)
+        np.copyto(self.prevailing[:n], ids, where=lead < 0)
+        np.maximum(lead, 0, out=self.lead[:n])
         self.before[:n], self.last[:n] = self.last[:n], ids
 
 
-def _narrow(low: np.ndarray, width: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Go to a part of the coding interval; says where 32 bits are settled and must move out."""
-    unit = width >> _U(16)
-    low, width = low + begin * unit, size * unit
-    short = width < _U(1 << 32)
-    # A short interval across a 32-bit border keeps its larger side, so its upper bits are settled.
-    room = _U(1 << 32) - (low & _U(0xFFFFFFFF))
-    across = short & (room < width)
-    upper = across & (room < width - room)
-    width = np.where(across, np.where(upper, width - room, room), width)
-    return np.where(upper, low + room, low), width, short
+# What the three orders' odds move towards, by the order that was right.
+_WON = np.eye(4, 3, dtype=np.int32) * _TOP
+
+
+def _settle(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move 32 settled bits out of each short coding interval: (places, words)."""
+    short = np.flatnonzero(width <= _LOW)
+    at, span = low[short], width[short]
+    # An interval across a 32-bit border keeps its larger side, so its upper bits are settled.
+    room = _U(1 << 32) - (at & _LOW)
+    upper = room + room < span
+    at = np.where(upper, at + room, at)
+    low[short] = at << _WORD
+    width[short] = np.where(upper, span - room, np.minimum(span, room)) << _WORD
+    return short, (at >> _WORD).astype(np.uint32)
+
+
+def _narrow(low: np.ndarray, width: np.ndarray, borders: np.ndarray, which: np.ndarray, lane: np.ndarray) -> None:
+    """Go to the part of each coding interval that stands for the order that was right."""
+    begin, unit = borders[which, lane], width >> _HALF
+    low += begin.astype(_U) * unit
+    np.multiply((borders[which + 1, lane] - begin).astype(_U), unit, out=width)
+
+
+def _name(low: np.ndarray, width: np.ndarray, missed: np.ndarray, ids: np.ndarray) -> None:
+    """Go on to the part that stands for an id that no order predicted."""
+    unit = width[missed] >> _HALF
+    low[missed] += ids.astype(_U) * unit
+    width[missed] = unit
 
 
 def _sorted_blocks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +130,10 @@ def _sorted_blocks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[np.ndarray]:
     """Code words (unsigned 32-bit) of each block of ids."""
+    return [code for at in range(0, len(blocks), LANES) for code in _encode(blocks[at : at + LANES])]
+
+
+def _encode(blocks: list[np.ndarray]) -> list[np.ndarray]:
     sizes = np.array([len(b) for b in blocks], np.int64)
     order, active = _sorted_blocks(sizes)
     ids = np.zeros((int(sizes.max(initial=0)), len(blocks)), np.int32)
@@ -114,34 +142,23 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[np.ndarray]:
     model = _Model(len(blocks))
     low, width = np.zeros(len(blocks), _U), np.full(len(blocks), (1 << 64) - 1, _U)
     words, lanes = [], []
-
-    def code(where, begin, size):
-        at, span, out = _narrow(low[where], width[where], begin.astype(_U), size.astype(_U))
-        where = np.arange(len(low))[where]
-        words.append((at[out] >> _U(32)).astype(np.uint32))
-        lanes.append(where[out])
-        low[where], width[where] = np.where(out, at << _U(32), at), np.where(out, span << _U(32), span)
-
-    for step, n in enumerate(active):
-        now = ids[step, :n]
-        guess, ends = model.predict(n)
-        hit = guess == now
-        which = np.where(hit[0], 0, np.where(hit[1], 1, np.where(hit[2], 2, 3)))
-        bounds = np.concatenate([np.zeros((1, n), ends.dtype), ends, np.full((1, n), 65536, ends.dtype)])
-        begin = bounds[which, model.lane[:n]]
-        code(slice(0, n), begin, bounds[which + 1, model.lane[:n]] - begin)
+    for now, n in zip(ids, active):
+        now = now[:n]
+        guess, borders = model.predict(n)
+        which = np.where(guess[0] == now, 0, np.where(guess[1] == now, 1, np.where(guess[2] == now, 2, 3)))
+        _narrow(low[:n], width[:n], borders, which, model.lane[:n])
         missed = np.flatnonzero(which == 3)
-        if len(missed):
-            code(missed, now[missed], np.ones(len(missed), _U))
+        _name(low, width, missed, now[missed])
+        moved, word = _settle(low[:n], width[:n])
+        words.append(word)
+        lanes.append(moved)
         model.learn(now, which)
-    for part in (low >> _U(32), low & _U(0xFFFFFFFF)):
+    for part in (low >> _WORD, low & _LOW):
         words.append(part.astype(np.uint32))
         lanes.append(np.arange(len(blocks)))
-    if not blocks:
-        return []
     words, lanes = np.concatenate(words), np.concatenate(lanes)
-    sort = np.argsort(lanes, kind="stable")
-    parts = np.split(words[sort], np.searchsorted(lanes[sort], np.arange(1, len(blocks))))
+    sort = np.argsort(lanes.astype(np.uint16), kind="stable")
+    parts = np.split(words[sort], np.cumsum(np.bincount(lanes, minlength=len(blocks)))[:-1])
     out: list[np.ndarray] = [parts[0]] * len(blocks)
     for lane, block in enumerate(order):
         out[block] = parts[lane]
@@ -150,47 +167,37 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[np.ndarray]:
 
 def decode_blocks(codes: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
     """The ids of blocks that :func:`encode_blocks` coded."""
-    if not codes:
-        return []
+    return [ids for at in range(0, len(codes), LANES) for ids in _decode(codes[at : at + LANES], sizes[at : at + LANES])]
+
+
+def _decode(codes: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
     order, active = _sorted_blocks(sizes)
     lengths = np.array([len(codes[b]) for b in order])
     stream = np.concatenate([codes[b] for b in order] + [np.zeros(2, np.uint32)]).astype(_U)
     at = np.cumsum(lengths) - lengths
-    value = stream[at] << _U(32) | stream[at + 1]
+    value = stream[at] << _WORD | stream[at + 1]
     at += 2
     model = _Model(len(codes))
     low, width = np.zeros(len(codes), _U), np.full(len(codes), (1 << 64) - 1, _U)
     ids = np.zeros((len(active), len(codes)), np.int32)
-
-    def target(where):
-        return np.minimum((value[where] - low[where]) // (width[where] >> _U(16)), _U(65535)).astype(np.int64)
-
-    def code(where, begin, size):
-        start, span, out = _narrow(low[where], width[where], begin.astype(_U), size.astype(_U))
-        where = np.arange(len(low))[where]
-        low[where], width[where] = np.where(out, start << _U(32), start), np.where(out, span << _U(32), span)
-        moved = where[out]
-        value[moved] = value[moved] << _U(32) | stream[np.minimum(at[moved], len(stream) - 1)]
-        at[moved] += 1
-
     for step, n in enumerate(active):
-        guess, ends = model.predict(n)
-        found = target(slice(0, n))
-        which = (found >= ends).sum(axis=0)
-        bounds = np.concatenate([np.zeros((1, n), ends.dtype), ends, np.full((1, n), 65536, ends.dtype)])
-        begin = bounds[which, model.lane[:n]]
-        code(slice(0, n), begin, bounds[which + 1, model.lane[:n]] - begin)
-        now = guess[np.minimum(which, 2), model.lane[:n]].astype(np.int32)
+        guess, borders = model.predict(n)
+        found = np.minimum((value[:n] - low[:n]) // (width[:n] >> _HALF), _U(65535)).astype(np.int64)
+        which = (found >= borders[1]).astype(np.int64) + (found >= borders[2]) + (found >= borders[3])
+        _narrow(low[:n], width[:n], borders, which, model.lane[:n])
+        now = np.where(which == 0, guess[0], np.where(which == 1, guess[1], guess[2]))
         missed = np.flatnonzero(which == 3)
-        if len(missed):
-            literal = target(missed)
-            code(missed, literal, np.ones(len(missed), _U))
-            now[missed] = literal
+        literal = np.minimum((value[missed] - low[missed]) // (width[missed] >> _HALF), _U(65535))
+        _name(low, width, missed, literal)
+        now[missed] = literal
+        moved, _ = _settle(low[:n], width[:n])
+        value[moved] = value[moved] << _WORD | stream[np.minimum(at[moved], len(stream) - 1)]
+        at[moved] += 1
         ids[step, :n] = now
         model.learn(now, which)
     out: list[np.ndarray] = [ids[:0, 0]] * len(codes)
     for lane, block in enumerate(order):
-        out[block] = ids[: sizes[block], lane]
+        out[block] = ids[: sizes[block], lane].copy()
     return out
 
 
@@ -222,6 +229,9 @@ def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, counts, np.concatenate(blocks) if blocks else np.zeros(0, np.int32)
 
 
+_LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
+
+
 class _WordIds(dict):
     """Ids of words that white space parts; the tokenizer never joins two of them."""
 
@@ -231,13 +241,22 @@ class _WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
 
+    @staticmethod
+    def words(text: str) -> list[bytes]:
+        """Words in a form that texts share: the tokenizer takes capitals for small letters, and
+        a full stop or comma at the end of a word for itself."""
+        data = text.encode()
+        # Special tokens are the exception: they hold only as they are written.
+        return data.split() if b"<|" in data else _LAST_MARK.sub(rb" \1", data.lower()).split()
+
     def of(self, texts: list[str], end: int) -> tuple[list[int], bytes]:
-        split = [text.encode().split() for text in texts]
-        if len(self) > 500_000:
+        split = [self.words(text) for text in texts]
+        if len(self) > REMEMBERED:
             self.clear()
-        new = list({w for words in split for w in words if w not in self})
+        new = list(set().union(*split).difference(self))
         for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(coded.ids, "<u2").tobytes()
+            ids = coded.ids
+            self[word] = pack(f"<{len(ids)}H", *ids)
         last = np.array([end], "<u2").tobytes()
         packed = [b"".join(map(self.__getitem__, words)) + last for words in split]
         return [len(p) // 2 for p in packed], b"".join(packed)
