@@ -33,15 +33,15 @@ from pyspark.sql import functions as F
 from recordwatch.sources.stages import new_folder, remove_at_exit, stored
 
 MAGIC = b"RWTOKEN1"
-BLOCK = 1024
-# So many blocks are coded side by side; their models stay in the processor's cache.
-LANES = 2048
+BLOCK = 4096
+# So many blocks are coded side by side.
+LANES = 1024
 # A file takes documents until it has about this many ids.
 FILE_IDS = 4_000_000
 # Each worker remembers the ids of about this many words.
 REMEMBERED = 250_000
 
-_SLOTS = 256
+_SLOTS = 1024
 _TOP = 65024
 _U = np.uint64
 _WORD, _HALF, _LOW = _U(32), _U(16), _U(0xFFFFFFFF)
@@ -63,7 +63,7 @@ class _Model:
         """The ids that orders 2, 1 and 0 predict in the first n blocks, and the borders of the
         code ranges for each of them being right and for none."""
         last, base, lane = self.last[:n], self.base[:n], self.lane[:n] * 4
-        self.at = [base + (last * 5 + self.before[:n] * 11) % _SLOTS, base + last % _SLOTS]
+        self.at = [base + (last * 3 + self.before[:n] * 10) % _SLOTS, base + last % _SLOTS]
         self.held = [table.take(at) for table, at in zip(self.after, self.at)]
         sure = [self.held[0] & 3, self.held[1] & 3, np.minimum(self.lead[:n] >> 2, 3)]
         self.rows = [lane + s for s in sure]
