@@ -29,6 +29,7 @@ from recordwatch.llm.words import (
     windows_within,
     word_hashes,
 )
+from recordwatch.operators.joins import broadcast_if_small
 from recordwatch.sources.stages import stored
 
 SHINGLE_WORDS = 5
@@ -225,10 +226,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(source.filter("id is not null").mapInArrow(_sketch, _SKETCH_SCHEMA), "sketches")
 
-    # Exact copies share every key; one of them stands for all from here on.
-    copies = sketches.groupBy("content").agg(F.min("id").alias("copy_of"))
+    # Exact copies share every key; one of them stands for all from here on. Only contents with
+    # copies are joined back, from a stored table, so that a crowd of copies can be split.
+    copies = stored(
+        sketches.groupBy("content").agg(F.min("id").alias("copy_of"), F.count("*").alias("n")).filter("n > 1").drop("n"), "copied"
+    )
     member = stored(
-        sketches.select("id", "content").join(copies, "content").groupBy("id").agg(F.min("copy_of").alias("copy_of")),
+        sketches.select("id", "content")
+        .join(broadcast_if_small(copies), "content", "left")
+        .groupBy("id")
+        .agg(F.min(F.coalesce("copy_of", "id")).alias("copy_of")),
         "copies",
     )
     texts = sketches.join(member.filter("id = copy_of").select("id"), "id", "left_semi")
