@@ -7,7 +7,7 @@ competitions are dropped then); only positive scores count as results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordwatch.functions.attempts import attempts_array
@@ -125,10 +125,19 @@ def personal_bests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def personal_best_progression(spark: SparkSession, path: str) -> DataFrame:
-    """Results with which a person improved or equalled their own best in an event."""
+    """Results with which a person improved or equalled their own best in an event.
+
+    A person has few results in an event, so one window over the results themselves does.
+    """
     t = _tables(spark, path)
     rows = metric_rows(dated_by_start(t), ["id", "person_id", "event_id", "start_date"])
-    hits = running_best_rows(rows, ["metric", "person_id", "event_id"], "start_date", "value")
+    rows = rows.dropna(subset=["person_id", "event_id", "start_date"])
+    # Results of the same day count together.
+    so_far = (
+        Window.partitionBy("metric", "person_id", "event_id").orderBy("start_date")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    hits = rows.withColumn("_best", F.min("value").over(so_far)).where(F.col("value") == F.col("_best"))
     return hits.select("id", "metric", "person_id", "event_id", "value", "start_date")
 
 
@@ -138,18 +147,34 @@ def _person_country(t: TableSet) -> DataFrame:
 
 
 def person_rankings(spark: SparkSession, path: str) -> DataFrame:
-    """World, continental and national rank of every person's best per metric and event."""
+    """World, continental and national rank of every person's best per metric and event.
+
+    All three ranks come from one histogram of the bests by country, with one row per
+    distinct value. Persons without a known continent or country have no rank there.
+    """
     t = _tables(spark, path)
     pbs = metric_rows(t.results, ["person_id", "event_id"]).groupBy("metric", "person_id", "event_id").agg(
         F.min("value").alias("value")
     )
-    people = pbs.join(_person_country(t), "person_id").join(_continents(t), "country_id", "left")
-    ranked = grouped_rank(people, ["metric", "event_id"], "value", "world_rank")
-    # Persons without a known continent form their own histogram group, but a NULL key
-    # never matches the join back, so their continent_rank stays NULL.
-    ranked = grouped_rank(ranked, ["metric", "event_id", "continent_id"], "value", "continent_rank")
-    ranked = grouped_rank(ranked, ["metric", "event_id", "country_id"], "value", "country_rank")
-    return ranked.select(
+    # Read for the histogram and for the join with its ranks.
+    people = shared_stage(pbs.join(_person_country(t), "person_id").join(_continents(t), "country_id", "left"))
+    place = ["metric", "event_id", "continent_id", "country_id", "value"]
+    counts = people.groupBy(*place).agg(F.count("*").alias("_n"))
+
+    def rank(*scope: str) -> Column:
+        smaller = (
+            Window.partitionBy("metric", "event_id", *scope).orderBy("value")
+            .rangeBetween(Window.unboundedPreceding, -1)
+        )
+        return (F.lit(1) + F.coalesce(F.sum("_n").over(smaller), F.lit(0))).cast("long")
+
+    ranks = counts.select(
+        *[F.col(c).alias(f"_{c}") for c in place],
+        rank().alias("world_rank"),
+        F.when(F.col("continent_id").isNotNull(), rank("continent_id")).alias("continent_rank"),
+        F.when(F.col("country_id").isNotNull(), rank("country_id")).alias("country_rank"),
+    )
+    return people.join(ranks, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]).select(
         "metric", "person_id", "event_id", "value", "country_id", "world_rank", "continent_rank", "country_rank"
     )
 

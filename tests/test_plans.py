@@ -64,8 +64,7 @@ def window_inputs(df) -> list[str]:
 @pytest.mark.parametrize(
     "fn",
     [audit.records_audit, audit.records_audit_guarded, audit.day_bests, audit.record_blockers,
-     audit.audit_year_sweep, analytics.personal_best_progression,
-     analytics.record_progression, analytics.person_rankings],
+     audit.audit_year_sweep, analytics.record_progression, analytics.person_rankings],
     ids=lambda f: f.__name__,
 )
 def test_windows_run_over_aggregates(spark, sf001, fn):
@@ -73,3 +72,10 @@ def test_windows_run_over_aggregates(spark, sf001, fn):
     inputs = window_inputs(fn(spark, sf001))
     assert inputs
     assert all(name in AGGREGATE_NODES for name in inputs), inputs
+
+
+def test_personal_best_progression_reads_results_once(spark, sf001):
+    """A person's own results are few: one window over them, and no join back to the results."""
+    plan = formatted(analytics.personal_best_progression(spark, sf001))
+    assert len(re.findall(r"Location: [^\n]*/results\.parquet", plan)) == 1
+    assert len(re.findall(r"\n\(\d+\) Window", plan)) == 1
