@@ -289,7 +289,8 @@ def records_audit_stream(
             batch.withColumn("batch_id", F.lit(batch_id)), accumulated,
             partition_by=["event_id", "batch_id"], dynamic_partitions=True,
         )
-        received = read_target(spark, accumulated).drop("batch_id").select(*schema_of("results").fieldNames())
+        # The declared schema keeps event ids such as '0333' from being read as numbers.
+        received = read_target(spark, accumulated, schema_of("results")).select(*schema_of("results").fieldNames())
         reaudit_touched(tables.with_tables(results=received), batch, target, year)
 
     return (
