@@ -43,6 +43,8 @@ LEADER_ORDERS = 5
 # Signatures settle a pair whose estimate is further than this from the limit, four standard
 # deviations; the texts of the others are compared.
 UNSURE = 0.11
+# Documents of a crowd are compared in blocks of about this many.
+BLOCK = 512
 
 _SHINGLE_FACTOR = 0xD6E8FEB86659FD93
 _ONE = np.uint64(1)
@@ -177,6 +179,11 @@ def _sum_by_text(values: np.ndarray, words: Words) -> np.ndarray:
     return total[words.first[1:]] - total[words.first[:-1]]
 
 
+def _agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Similarity that two rows of signature bytes estimate: 1 in 256 of the others agree by chance."""
+    return ((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+
+
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Similarity of each pair as its signatures estimate it; clearly different pairs go."""
     for batch in batches:
@@ -185,14 +192,41 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = (
             np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in (2, 3)
         )
-        # One byte of each coordinate is compared: 1 in 256 of the others agree by chance.
-        agree = ((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+        agree = _agree(left, right)
         near = pa.array(agree >= SIMILARITY - UNSURE)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).filter(near), batch.column(1).filter(near), pa.array(agree).filter(near)], ["a", "b", "agree"]
         )
 
 
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs of two classes, from rows of (apart, others): blocks of documents of one key."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sides = []
+        for column in batch.columns:
+            held = column.flatten()
+            signature = np.frombuffer(b"".join(held.field("signature").to_pylist()), np.uint8).reshape(len(held), -1)
+            n = np.diff(column.offsets.to_numpy())
+            sides.append((n, np.cumsum(n) - n, *(held.field(c).to_numpy(zero_copy_only=False) for c in ("id", "class", "apart")), signature))
+        (n_left, left_at, a, a_class, _, a_bytes), (n_right, right_at, b, b_class, b_apart, b_bytes) = sides
+        pairs = np.concatenate([[0], np.cumsum(n_left.astype(np.int64) * n_right)])
+        for at, to in slices(pairs, 1 << 17):
+            row = np.repeat(np.arange(at, to), np.diff(pairs[at : to + 1]))
+            k = np.arange(pairs[at], pairs[to]) - pairs[row]
+            left, right = left_at[row] + k // n_right[row], right_at[row] + k % n_right[row]
+            # Two documents that are both apart from the leader meet twice; once is enough.
+            new = np.flatnonzero((a_class[left] != b_class[right]) & (~b_apart[right] | (a[left] < b[right])))
+            left, right = left[new], right[new]
+            agree = _agree(a_bytes[left], b_bytes[right])
+            near = agree >= SIMILARITY - UNSURE
+            left, right = a[left[near]], b[right[near]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right)), pa.array(agree[near])], ["a", "b", "agree"]
+            )
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs of texts whose exact weighted Jaccard similarity is high enough."""
     for batch in batches:
@@ -213,12 +247,57 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(c).slice(at, n).filter(close) for c in (0, 1)], ["a", "b"])
 
 
+def _links(likely: DataFrame, source: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ``likely`` (a, b, agree) that are similar; unsure ones by their texts."""
+    unsure = likely.filter(F.col("agree") < SIMILARITY + UNSURE).select("a", "b")
+    asked = unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    held = stored(source.join(asked, "id", "left_semi"), "texts")
+    settled = (
+        unsure.join(held.toDF("a", "ta"), "a")
+        .join(held.toDF("b", "tb"), "b")
+        .select("a", "b", "ta", "tb")
+        .mapInArrow(_similar, "a long, b long")
+    )
+    return stored(likely.filter(F.col("agree") >= SIMILARITY + UNSURE).select("a", "b").union(settled).distinct(), "links")
+
+
+def _with_class(rows: DataFrame, classes: DataFrame, id_col: str, name: str) -> DataFrame:
+    """``rows`` with the class of ``id_col``; a document without links is its own class."""
+    return rows.join(classes.toDF(id_col, "_class"), id_col, "left").withColumn(name, F.coalesce("_class", id_col)).drop("_class")
+
+
+def _likely_across(met: DataFrame, classes: DataFrame, signature: DataFrame) -> DataFrame:
+    """Likely pairs (a, b, agree) that share a key but no class, leaders aside.
+
+    Within a key every document outside the leader's class is compared with all others. They
+    are compared as blocks, so that a crowd makes few rows.
+    """
+    classes = broadcast_if_small(classes)
+    crowd = met.filter("wide and n > 2 and id <> leader").select("key", "id", "leader")
+    crowd = _with_class(_with_class(crowd, classes, "id", "class"), classes, "leader", "led_class")
+    crowd = stored(crowd.select("key", "id", "class", (F.col("class") != F.col("led_class")).alias("apart")), "crowds")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK)
+    split = crowd.groupBy("key").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart")).filter("n > 1 and n_apart > 0")
+    crowd = crowd.join(split, "key").join(signature, "id")
+    turn, document = F.xxhash64("id"), F.collect_list(F.struct("id", "class", "apart", "signature"))
+    others = crowd.groupBy("key", F.pmod(turn, blocks("n")).alias("block")).agg(document.alias("others"))
+    apart = (
+        crowd.filter("apart")
+        .groupBy("key", F.pmod(turn, blocks("n_apart")).alias("own"), blocks("n").alias("blocks"))
+        .agg(document.alias("apart"))
+        .select("key", "apart", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    )
+    return apart.join(others, ["key", "block"]).select("apart", "others").mapInArrow(_across, "a long, b long, agree double").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Class of every document: (id_col, class_id, copy_of, n_links).
 
     ``class_id`` is the smallest id that is connected to the document by links of a weighted
     Jaccard similarity of at least 0.8 over five-word shingles. ``copy_of`` is the smallest id
-    with exactly the same words, and ``n_links`` counts the links found for that text.
+    with exactly the same words, and ``n_links`` counts the links found for that text. Pairs that
+    earlier links have already put into one class are not compared, so it can be less than the
+    number of similar texts.
 
     Documents without words (null or blank texts) are alone in their class. Rows that share an
     id share a class. Rows without an id get a null class. Other columns are ignored.
@@ -241,15 +320,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = sketches.join(member.filter("id = copy_of").select("id"), "id", "left_semi")
 
     # Each key links its documents to one leader: as many pairs as rows, whatever the crowd.
-    keys = texts.select("id", F.explode("bands").alias("key"))
+    keys = texts.select("id", F.posexplode("bands").alias("place", "key")).select("id", "key", (F.col("place") < BANDS).alias("wide"))
     turn = F.xxhash64("id", F.col("key").bitwiseAND(F.lit(7)))
     led = keys.groupBy("key").agg(F.min(F.struct(turn.alias("turn"), "id")).alias("lead"), F.count("*").alias("n"))
-    pairs = (
-        keys.join(led.filter("n > 1").select("key", F.col("lead.id").alias("leader")), "key")
-        .filter("id <> leader")
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .distinct()
-    )
+    met = stored(keys.join(led.filter("n > 1").select("key", F.col("lead.id").alias("leader"), "n"), "key"), "met")
+    pairs = met.filter("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     signature = sketches.select("id", "signature")
     likely = stored(
         pairs.join(signature.toDF("a", "sa"), "a")
@@ -258,17 +333,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .mapInArrow(_agreement, "a long, b long, agree double"),
         "likely",
     )
-    unsure = likely.filter(F.col("agree") < SIMILARITY + UNSURE).select("a", "b")
-    asked = unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = stored(source.join(asked, "id", "left_semi"), "texts")
-    settled = (
-        unsure.join(held.toDF("a", "ta"), "a")
-        .join(held.toDF("b", "tb"), "b")
-        .select("a", "b", "ta", "tb")
-        .mapInArrow(_similar, "a long, b long")
-    )
-    links = stored(likely.filter(F.col("agree") >= SIMILARITY + UNSURE).select("a", "b").union(settled).distinct(), "links")
+    links = _links(likely, source)
     classes = connected_components(links)
+
+    # Two documents can be similar though neither is similar to a leader. Whatever shares a key
+    # but no class yet is compared too, the likeliest pairs first, as they join most classes.
+    across = stored(_likely_across(met, classes, texts.select("id", "signature")), "across")
+    for likeliest in (True, False):
+        apart = across.filter((F.col("agree") >= SIMILARITY) == F.lit(likeliest))
+        apart = _with_class(_with_class(apart, classes, "a", "a_class"), classes, "b", "b_class")
+        apart = stored(apart.filter("a_class <> b_class").select("a", "b", "agree"), "apart")
+        if apart.isEmpty():
+            continue
+        more = _links(apart, source)
+        links = links.union(more)
+        classes = connected_components(classes.toDF("a", "b").union(more))
     ends = links.select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count("*").alias("n_links"))
     named = (
         member.join(classes.select(F.col("node").alias("copy_of"), "component"), "copy_of", "left")

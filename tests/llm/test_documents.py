@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: find(i) for i in texts}
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    """Near copies of one text that are mostly under the limit to each other: few pairs link them."""
+    base, draw, n = prose(7, 200), random.Random(8), 2000
+    texts, held = [], np.ones((n, 196), np.float32)
+    for i in range(n):
+        own = list(base)
+        for at in draw.sample(range(200), 4):
+            own[at] = f"changed{i}x{at}"
+            held[i, max(0, at - 4) : at + 1] = 0
+        texts.append((i, " ".join(own)))
+    both = held @ held.T
+    similar = both >= 0.8 * (2 * 196 - both)
+    least = np.arange(n)
+    while (now := np.where(similar, least, n).min(axis=1)).tolist() != least.tolist():
+        least = now
+    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()
+    # A pair at the limit shares no key in 1 of 20,000 cases.
+    assert sum(r.class_id != least[r.doc_id] for r in rows) <= 1
+
+
 def test_repeated_passages_match_direct_search(spark, odd_texts):
     texts = odd_texts[:11]
     words = {i: (t or "").encode().split() for i, t in texts}
