@@ -4,7 +4,8 @@ Lines are normalised (words only, ASCII lower case, digits alike) and hashed. A
 documents of one host have than the limit allows is boilerplate: it is removed, and a document
 that loses most of its words is rejected. Copies must not outvote each other into rejection,
 so documents count once for each fingerprint, which whole copies share, and the document with
-the smallest id keeps its lines.
+the smallest id keeps its lines. The fingerprint is taken from the lines that are not common
+themselves, so that different documents around the same boilerplate each count.
 """
 
 from __future__ import annotations
@@ -56,8 +57,9 @@ def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     return _sums(covered[: len(hashes)], words.first)
 
 
-def _line_table(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line number, hash, words) of each line that has a word."""
+def _line_table(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, line number, hash, words, least hash of its five-word runs) of each line that has
+    a word. A line of fewer words is one run."""
     breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
     line = breaks[words.starts]
     text = words.text_of()
@@ -68,7 +70,12 @@ def _line_table(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     n = np.diff(np.append(first, len(line)))
     place = np.arange(len(line)) - np.repeat(first, n)
     total = np.add.reduceat(mix(plain + mix(place.astype(np.uint64))), first) if len(first) else plain
-    return text[first], line[first] - breaks[words.bounds[:-1]][text[first]], mix(total), n
+    whole, least = mix(total), np.full(len(line), np.iinfo(np.uint64).max, np.uint64)
+    runs = window_hashes(hashes, 5, _FACTORS[1])
+    inside = np.flatnonzero(place[: len(runs)] + 5 <= np.repeat(n, n)[: len(runs)])
+    least[inside] = runs[inside]
+    least = np.where(n < 5, whole, np.minimum.reduceat(least, first)) if len(first) else whole
+    return text[first], line[first] - breaks[words.bounds[:-1]][text[first]], whole, n, least
 
 
 def _repeated_lines(words: Words, data: bytes) -> list[int]:
@@ -86,7 +93,7 @@ def _repeated_lines(words: Words, data: bytes) -> list[int]:
 
 _PROFILE = (
     "id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " fingerprint long, lines array<struct<line:int,hash:long,words:int>>"
+    " lines array<struct<line:int,hash:long,words:int,least:long>>"
 )
 
 
@@ -99,16 +106,10 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.subtract.at(inside, words.ends, 1)
             characters = np.cumsum(inside[:-1]).astype(bool) & ((words.data & 0xC0) != 0x80)
             counts = words.counts()
-            # The least of its five-word runs stands for the document: copies mostly share it.
-            runs = mix(window_hashes(np.append(hashes, np.arange(4, dtype=np.uint64)), 5, _FACTORS[1]))
-            some = np.flatnonzero(counts > 0)
-            fingerprint = np.zeros(n, np.uint64)
-            if len(some):
-                fingerprint[some] = np.minimum.reduceat(runs, words.first[:-1][some])
-            text, line, line_hash, line_words = _line_table(words)
+            text, line, line_hash, line_words, least = _line_table(words, hashes)
             lines = pa.StructArray.from_arrays(
-                [pa.array(line.astype(np.int32)), pa.array(line_hash.view(np.int64)), pa.array(line_words.astype(np.int32))],
-                ["line", "hash", "words"],
+                [pa.array(line.astype(np.int32)), pa.array(line_hash.view(np.int64)), pa.array(line_words.astype(np.int32)), pa.array(least.view(np.int64))],
+                ["line", "hash", "words", "least"],
             )
             yield pa.RecordBatch.from_arrays(
                 [
@@ -119,10 +120,9 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(_sums(_SYMBOLS[words.data], words.bounds)),
                     pa.array(_repeated_lines(words, words.data.tobytes()), pa.int64()),
                     pa.array(_repeated_words(words, hashes)),
-                    pa.array(fingerprint.view(np.int64)),
                     pa.ListArray.from_arrays(np.searchsorted(text, np.arange(n + 1)).astype(np.int32), lines),
                 ],
-                ["id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "fingerprint", "lines"],
+                ["id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
             )
 
 
@@ -143,7 +143,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
         F.col(text_col).cast("string").alias("text"),
     )
     profiles = stored(source.mapInArrow(_profile, _PROFILE), "profiles")
-    lines = profiles.filter("id is not null").select("id", "host", "fingerprint", F.explode("lines").alias("l")).select("id", "host", "fingerprint", "l.*")
+    lines = profiles.filter("id is not null").select("id", "host", F.explode("lines").alias("l")).select("id", "host", "l.*")
     allowed = profiles.groupBy("host").agg(F.greatest(F.lit(LINE_DOCUMENTS), F.count("*") * LINE_SHARE).alias("allowed"))
     # Few lines occur often at all; only their documents are told apart.
     often = stored(
@@ -151,8 +151,18 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
         .join(allowed, "host").filter("n > allowed").select("host", "hash", "keeper", "allowed"),
         "often",
     )
+    common = broadcast_if_small(often)
+    # The least run outside these lines stands for the document: copies mostly share it.
+    fingerprints = (
+        lines.join(common, ["host", "hash"], "left")
+        .groupBy("id")
+        .agg(F.min(F.when(F.col("keeper").isNull(), F.col("least"))).alias("own"), F.min("least").alias("any"), F.count("keeper").alias("n_common"))
+        .filter("n_common > 0")
+        .select("id", F.coalesce("own", "any").alias("fingerprint"))
+    )
     shared = (
-        lines.join(broadcast_if_small(often), ["host", "hash"])
+        lines.join(common, ["host", "hash"])
+        .join(fingerprints, "id")
         .select("host", "hash", "keeper", "allowed", "fingerprint")
         .distinct()
         .groupBy("host", "hash")
@@ -169,7 +179,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     lost = F.coalesce("n_removed_words", F.lit(0)).cast("long")
     return (
-        profiles.drop("lines", "fingerprint", "host")
+        profiles.drop("lines", "host")
         .join(removed, "id", "left")
         .select(
             F.col("id").alias(id_col),

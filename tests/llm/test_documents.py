@@ -139,6 +139,13 @@ def test_shared_lines_go_but_copies_stay(spark):
     assert kept[5] == texts[5][1].split("\n")[1] and len(kept) == 120
 
 
+def test_documents_of_mostly_shared_lines_are_rejected(spark):
+    menu = "\n".join(" ".join(prose(50 + k, 30)) for k in range(9))
+    docs = frame(spark, [(i, menu + "\n" + " ".join(prose(1000 + i, 30))) for i in range(60)])
+    rows = quality_rules.judge(docs).collect()
+    assert {r.doc_id for r in rows if r.kept} == {0} and all(r.n_removed_words == 270 for r in rows if r.doc_id)
+
+
 def test_languages(spark):
     draw = random.Random(3)
     stems = {"aa": ["kalo", "mita", "suro", "peni"], "bb": ["schtz", "grum", "vorst", "klemp"]}
