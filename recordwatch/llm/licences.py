@@ -1,13 +1,14 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
 Texts and templates are normalised alike: ASCII letters in lower case, digits, and every other
-ASCII character a gap between words. A passage whose bigrams follow a template's is compared
-with it. Sizes alone bound the coefficient, so templates much longer or shorter than the passage
+ASCII character a gap between words. Every passage between two bigrams of a template is
+compared with it. Sizes alone bound the coefficient, so templates much longer or shorter than the passage
 are not compared at all.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from recordwatch.llm.words import Words, split_words, window_hashes, word_hashes
 
 DICE = 0.8
-# Foreign words that may stand between two bigrams of one notice.
-GAP = 4
 
 # Licence notices as they are usually written.
 TEMPLATES = [
@@ -31,6 +30,17 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -74,20 +84,22 @@ class Templates:
         found = []
         values = bigrams[known].tolist()
         for t, wanted in enumerate(self.sets):
-            at = [p for p, v in zip(known.tolist(), values) if v in wanted]
+            hits = [(p, v) for p, v in zip(known.tolist(), values) if v in wanted]
             least, most = DICE / (2 - DICE) * len(wanted), (2 - DICE) / DICE * len(wanted)
-            if len(at) < least:
-                continue
-            start = 0
-            for i in range(len(at)):
-                last = i + 1 == len(at)
-                if last or at[i + 1] - at[i] > GAP or at[i + 1] - at[start] + 1 > most:
-                    if i + 1 - start >= least:
-                        held = set(bigrams[at[start] : at[i] + 1].tolist())
-                        dice = 2 * len(held & wanted) / (len(held) + len(wanted))
-                        if dice >= DICE:
-                            found.append((t, at[start], at[i] - at[start] + 1, dice))
-                    start = i + 1
+            at = [p for p, _ in hits]
+            for i, start in enumerate(at):
+                end = bisect_right(at, start + most - 1)
+                if end - i < least:
+                    continue
+                # Every passage from this hit to a later one: stray hits at its ends cost nothing.
+                held, shared, done = set(), set(), start
+                for p, v in hits[i:end]:
+                    held.update(bigrams[done : p + 1].tolist())
+                    shared.add(v)
+                    done = p + 1
+                    dice = 2 * len(shared) / (len(held) + len(wanted))
+                    if dice >= DICE:
+                        found.append((t, start, done - start, dice))
         found.sort(key=lambda x: (-x[3], -x[2], x[0], x[1]))
         best: list[tuple[int, int, int, float]] = []
         for one in found:

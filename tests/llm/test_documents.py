@@ -174,6 +174,17 @@ def test_licence_notices(spark):
     ]
 
 
+def test_licence_notices_side_by_side(spark):
+    apache, mit, released = "Licensed under the Apache License, Version 2.0.", "Licensed under the MIT License.", "Released under the MIT License."
+    gnu = {name: text for name, text in licences.TEMPLATES if "free software" in text}
+    texts = [(1, f"{mit} {apache}"), (2, f"{apache} {released}"), (3, f"{apache} {mit}"), (4, " ".join(gnu.values()))]
+    texts.append((5, "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+                  " as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."))
+    found = licences.licence_notices(frame(spark, texts)).orderBy("doc_id", "first_word").collect()
+    names = {i: [r.licence for r in found if r.doc_id == i] for i, _ in texts}
+    assert names == {1: ["MIT", "Apache-2.0"], 2: ["Apache-2.0", "MIT"], 3: ["Apache-2.0", "MIT"], 4: list(gnu), 5: ["GPL-2.0"]}
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
