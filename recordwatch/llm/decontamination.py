@@ -26,9 +26,15 @@ SKETCH_SHINGLES = 16
 MISS_RATE = 1e-6
 
 
+# White space with the punctuation on both sides of it. It matches at the first mark of a run
+# only, so that long runs take no longer than other text.
+_BETWEEN = r"(?<![\p{P}\p{S}])[\p{P}\p{S}]*+[ \t-\r][\p{P}\p{S} \t-\r]*+"
+
+
 def words_of(text: str) -> Column:
-    """Words of a text column: what white space separates."""
-    return F.array_remove(F.split(text, "[ \\t-\\r]+"), "")
+    """Words of a text column: what white space separates, in lower case, without the
+    punctuation around them."""
+    return F.array_remove(F.split(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), _BETWEEN), "")
 
 
 def _shingles(texts: DataFrame, *keep: str) -> DataFrame:

@@ -121,6 +121,13 @@ def test_contamination(spark, odd_texts):
     assert decontamination.without_contaminated(frame(spark, odd_texts), items).count() == len(odd_texts) - 2
 
 
+def test_contamination_in_other_case_and_punctuation(spark):
+    item = prose(3, 30)
+    docs = frame(spark, [(1, " ".join(item).upper()), (2, "(" + ", ".join(item) + ")."), (3, " -- ".join(item)), (4, "-" * 300_000)])
+    items = spark.createDataFrame([(1, " ".join(item).capitalize() + "?")], "item_id long, text string")
+    assert {(r.doc_id, r.containment) for r in decontamination.contaminated(docs, items).collect()} == {(1, 1.0), (2, 1.0), (3, 1.0)}
+
+
 def test_quality(spark, odd_texts):
     rows = {r.doc_id: r for r in quality_rules.judge(frame(spark, odd_texts)).collect()}
     assert {i for i, r in rows.items() if r.kept} == {1, 2, 3, 4, 11, None}
