@@ -26,3 +26,13 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
     """The same for a side that is already stored, or cheap to count."""
     n = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if n <= max_rows else stored
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, keeping the key columns of ``left``.
+
+    For rows that carry an aggregate of their own group back: a group may have a null key.
+    """
+    named = right.select(*[F.col(k).alias(f"_on_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    on = [F.col(k).eqNullSafe(F.col(f"_on_{k}")) for k in keys]
+    return left.join(named, on, how).drop(*[f"_on_{k}" for k in keys])

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from recordwatch.functions.flags import flag, valid_value, within_baseline
 from recordwatch.functions.markers import is_marked, record_code
+from recordwatch.operators.joins import null_safe_join
 from recordwatch.sources.sinks import shared_stage
 
 # Sort key for invalid values: larger than any score, so invalid values tie for last.
@@ -129,7 +130,8 @@ def national_records(candidates: DataFrame, guard_singles: bool = False, by: tup
         {"nr_min_single": "day_min_single", "nr_min_average": "day_min_average"},
     )
     best, average = F.col("best"), F.col("average")
-    joined = candidates.join(daily, [*by, *NATIONAL_DAY])
+    # A competition without dates has results of an unknown day, before all others.
+    joined = null_safe_join(candidates, daily, [*by, *NATIONAL_DAY])
     is_day_best_single = valid_key(best) == F.col("day_key_single")
     is_day_best_average = valid_key(average) == F.col("day_key_average")
     kept = joined.where(is_day_best_single | is_day_best_average | marked())
@@ -187,17 +189,13 @@ def wider_flags(
     world_day = continent_day.groupBy(*event, "round_date").agg(
         F.min("cr_min_single").alias("wr_min_single"), F.min("cr_min_average").alias("wr_min_average")
     )
-    minima = _running_min(
-        continent_day, [*event, "continent_id"], {c: c for c in ("cr_min_single", "cr_min_average")}
-    ).join(
+    minima = null_safe_join(
+        _running_min(continent_day, [*event, "continent_id"], {c: c for c in ("cr_min_single", "cr_min_average")}),
         _running_min(world_day, event, {c: c for c in ("wr_min_single", "wr_min_average")}),
         [*event, "round_date"],
     )
-    rows = (
-        rows.join(continental, [*by, "continent_id", "event_id"], "left")
-        .join(world, event, "left")
-        .join(minima, [*event, "continent_id", "round_date"])
-    )
+    rows = rows.join(continental, [*by, "continent_id", "event_id"], "left").join(world, event, "left")
+    rows = null_safe_join(rows, minima, [*event, "continent_id", "round_date"])
 
     def single_flag(base: str, minimum: str) -> Column:
         ok = within_baseline(best, F.col(base))

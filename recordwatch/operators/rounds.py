@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from recordwatch.functions.codes import activity_event, activity_round, suffix_year
 from recordwatch.functions.zones import utc_to_local
+from recordwatch.sources.tables import YEAR_PARTITION
 
 
 def located_activities(activities: DataFrame, rooms: DataFrame, venues: DataFrame) -> DataFrame:
@@ -59,7 +60,12 @@ def round_dates(
 
 
 def audited_results(results: DataFrame, year: int) -> DataFrame:
-    """Results whose competition id ends in a year at least ``year`` (e.g. '...2019')."""
+    """Results whose competition id ends in a year at least ``year`` (e.g. '...2019').
+
+    Stored results that are partitioned by that year are read from ``year`` on only.
+    """
+    if YEAR_PARTITION in results.columns:
+        results = results.where(F.col(YEAR_PARTITION) >= F.lit(year))
     return results.where(suffix_year("competition_id") >= F.lit(year))
 
 

@@ -24,7 +24,7 @@ from recordwatch.operators import baselines as base
 from recordwatch.operators import reconcile, records, rounds
 from recordwatch.operators.joins import bounded_broadcast
 from recordwatch.sources.sinks import materialize, named_stage, read_target, replace_table, shared_stage
-from recordwatch.sources.tables import TableSet
+from recordwatch.sources.tables import YEAR_PARTITION, TableSet
 
 DEFAULT_YEAR = 2019
 
@@ -338,12 +338,15 @@ def apply_fixes(
 
 
 def store_results(results: DataFrame, target: str) -> DataFrame:
-    """Store a results table partitioned by ``competition_year``, for :func:`upsert_record_markers`."""
-    return replace_table(_with_year(results.select(*RESULTS_COLUMNS)), target, partition_by=["competition_year"])
+    """Store a results table partitioned by the year in the competition id.
+
+    The audit then skips earlier years, and :func:`upsert_record_markers` replaces only those it changes.
+    """
+    return replace_table(_with_year(results.select(*RESULTS_COLUMNS)), target, partition_by=[YEAR_PARTITION])
 
 
 def _with_year(results: DataFrame) -> DataFrame:
-    return results.withColumn("competition_year", F.coalesce(suffix_year("competition_id"), F.lit(0)).cast("int"))
+    return results.withColumn(YEAR_PARTITION, F.coalesce(suffix_year("competition_id"), F.lit(0)).cast("int"))
 
 
 def upsert_record_markers(
@@ -363,11 +366,11 @@ def upsert_record_markers(
     current = read_target(spark, target)
     changes = materialize(reconcile.marker_changes(current, fixes))
     # At most one short row for each calendar year.
-    years = [r[0] for r in current.join(bounded_broadcast(changes.select("id")), "id", "left_semi").select("competition_year").distinct().collect()]
+    years = [r[0] for r in current.join(bounded_broadcast(changes.select("id")), "id", "left_semi").select(YEAR_PARTITION).distinct().collect()]
     if not years:
         return changes
     merged = reconcile.apply_marker_fixes(
-        current.where(F.col("competition_year").isin(years)).select(*RESULTS_COLUMNS),
+        current.where(F.col(YEAR_PARTITION).isin(years)).select(*RESULTS_COLUMNS),
         bounded_broadcast(
             changes.select(
                 "id",
@@ -376,14 +379,14 @@ def upsert_record_markers(
             )
         ),
     )
-    replace_table(materialize(_with_year(merged)), target, partition_by=["competition_year"], dynamic_partitions=True)
+    replace_table(materialize(_with_year(merged)), target, partition_by=[YEAR_PARTITION], dynamic_partitions=True)
     return changes
 
 
 def audit_dropped_results(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Audited-year results that the audit's inner joins drop, with the first reason that applies."""
     t = TableSet.from_folder(spark, path)
-    res = t.results.where(suffix_year("competition_id") >= F.lit(year))
+    res = rounds.audited_results(t.results, year)
     comps = t.competitions.select(F.col("id").alias("competition_id"), F.lit(True).alias("_c"))
     pairs = t.competition_events.select("competition_id", "event_id").distinct().withColumn("_e", F.lit(True))
     rtypes = t.round_types.select(F.col("id").alias("round_type_id"), F.lit(True).alias("_r"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordwatch.operators import history
+from recordwatch.operators.joins import null_safe_join
 from recordwatch.sources import ingest
 from recordwatch.sources.sinks import materialize, read_target, replace_table
 from recordwatch.sources.tables import TableSet
@@ -57,7 +58,7 @@ def merge_results_batch(
     try:
         # The declared schema also reads a table that holds no rows yet.
         stored = read_target(spark, target, fresh.schema).select(*history.HISTORY_COLUMNS)
-        current = stored.join(touched, ["metric", "year"], "left_semi")
+        current = null_safe_join(stored, touched, ["metric", "year"], "left_semi")
     except Exception as err:  # no table yet: start from an empty history
         if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
             raise

@@ -17,13 +17,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have the file system remove ``path``, made by this job, when the application ends."""
-    target, files = _hadoop(spark, path)
+    target, files = file_system(spark, path)
     files.deleteOnExit(target)
 
 
 def forget(spark: SparkSession, path: str) -> None:
     """Remove a folder that :func:`new_folder` named, once nothing reads it any more."""
-    target, files = _hadoop(spark, path)
+    target, files = file_system(spark, path)
     files.delete(target, True)
 
 
@@ -40,7 +40,8 @@ def stored(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _hadoop(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """``path`` for Hadoop, and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -52,8 +52,12 @@ def schema_of(name: str) -> StructType:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of ``name`` in declared order, cast to declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])
+    """Select the declared columns of ``name`` in declared order, cast to declared types.
+
+    Results keep the column that they are partitioned by, if any.
+    """
+    kept = [YEAR_PARTITION] if name == "results" and YEAR_PARTITION in df.columns else []
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields], *kept)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -61,6 +65,11 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schema_of(name))
 
 
+# A stored copy of results may be partitioned by the year in the competition id, so that scans
+# skip the years they do not need.
+YEAR_PARTITION = "competition_year"
+
+
 class TableSet:
     """Named input DataFrames, resolved lazily and cached per name.
 

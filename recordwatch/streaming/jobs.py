@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordwatch.operators import records
+from recordwatch.operators.joins import null_safe_join
 from recordwatch.operators.ranking import metric_rows
 from recordwatch.plans.audit import AUDIT_COLUMNS, AUDIT_SCHEMA, RecordAudit, finish_audit
 from recordwatch.sources.sinks import materialize, read_target, replace_table, shared_stage
 from recordwatch.sources.tables import TableSet, schema_of
+from recordwatch.sources.versions import append_changes, read_changes
 
 
 def results_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -58,7 +60,7 @@ def upsert_partitions(
         merged = changes
     else:
         touched = changes.select(*partition).distinct()
-        current = stored.join(touched, partition, "left_semi").select(*changes.columns)
+        current = null_safe_join(stored, touched, partition, "left_semi").select(*changes.columns)
         merged = merge(current, changes)
     replace_table(materialize(merged), target, partition_by=partition, dynamic_partitions=True)
 
@@ -66,16 +68,17 @@ def upsert_partitions(
 # Personal bests -----------------------------------------------------------------------------
 
 
+BEST_KEY = ["person_id", "event_id"]
+
+
 def personal_bests_stream(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 1,
 ):
     """Keep (person_id, event_id) -> best single, best average, results current in ``target``.
 
     The aggregation state lives in Spark's state store; each micro-batch emits the keys it
-    changed with their full current values, which replace the stored rows. The table is
-    partitioned by the first four characters of the person id, the year of their first
-    competition. A person's partition never changes, and the table gains partitions as new
-    persons come. A batch rewrites only the partitions of the persons that it touches.
+    changed with their full current values. They are stored beside the earlier batches, which
+    stay as they are; :func:`personal_bests_table` reads the newest row of each key.
     """
     stream = results_stream(spark, source_dir, files_per_batch)
     bests = stream.groupBy("person_id", "event_id").agg(
@@ -85,15 +88,7 @@ def personal_bests_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
-            kept = current.join(changes.select("person_id", "event_id"), ["person_id", "event_id"], "left_anti")
-            return kept.unionByName(changes)
-
-        cohort = F.substring("person_id", 1, 4)
-        upsert_partitions(
-            spark, batch.withColumn("person_cohort", cohort), target, ["person_id", "event_id"],
-            ["person_cohort"], merge,
-        )
+        append_changes(batch, target, batch_id, BEST_KEY)
 
     return (
         bests.writeStream.outputMode("update")
@@ -104,6 +99,11 @@ def personal_bests_stream(
     )
 
 
+def personal_bests_table(spark: SparkSession, target: str) -> DataFrame:
+    """The personal bests that :func:`personal_bests_stream` keeps."""
+    return read_changes(spark, target, BEST_KEY)
+
+
 # Current records ----------------------------------------------------------------------------
 
 

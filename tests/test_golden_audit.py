@@ -220,3 +220,18 @@ def test_apply_fixes_leaves_nothing_to_report(spark, year):
     fixed = apply_marker_fixes(tables.results, a.fixes)
     again = RecordAudit(tables.with_tables(results=fixed), year).report
     assert again.count() == 0
+
+
+def test_results_without_continent_or_date_are_kept(spark):
+    """Only missing competitions, events, rounds and countries drop a result, not unknown details."""
+    results = [
+        (1, "A2019", "f", "Canada", 590, 810, "NR", None), (2, "A2019", "f", "France", 640, 840, None, None),
+        (3, "B2019", "f", "Canada", 585, 800, "NR", None), (4, "B2019", "f", "Germany", 400, 600, "WR", None),
+    ]
+    tables = build(spark, results, countries=[("Canada", "Canada", None), *COUNTRIES[2:]])
+    undated = [(c, c, "City", "USA", None if c == "A2019" else d, d, None) for c, d in COMPETITIONS.items()]
+    tables = tables.with_tables(competitions=spark.createDataFrame(undated, schema_of("competitions")))
+    rows = {r["results_id"]: r for r in RecordAudit(tables, 2019).audit.collect()}
+    assert set(rows) == {1, 2, 3, 4}
+    assert rows[1]["round_date"] is None and rows[1]["NRsingle"] == 1 and rows[1]["continent_id"] is None
+    assert rows[3]["NRsingle"] == 1 and rows[4]["calculated_single"] == "WR"
