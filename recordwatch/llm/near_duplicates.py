@@ -12,6 +12,7 @@ rank are generated, so a signature of k coordinates costs about n + k log k step
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,13 @@ LEADER_ORDERS = 5
 # Signatures settle a pair whose estimate is further than this from the limit, four standard
 # deviations; the texts of the others are compared.
 UNSURE = 0.11
-# Documents of a crowd are compared in blocks of about this many.
+# Documents of a crowd are compared in blocks of about this many, or of so many shingles.
 BLOCK = 512
+BLOCK_ELEMENTS = 1 << 20
 
 _SHINGLE_FACTOR = 0xD6E8FEB86659FD93
 _ONE = np.uint64(1)
+_ELEMENT_BITS = 44
 
 
 def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,32 +202,117 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as sets of 44-bit numbers: one for each shingle and each time it occurs again."""
+    for batch in batches:
+        for words in split_words(batch.column(1)):
+            owner, element, count = shingles(words)
+            again = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+            held = mix(np.repeat(element, count) + again.astype(np.uint64)) >> np.uint64(64 - _ELEMENT_BITS)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, weights=count, minlength=len(words)).astype(np.int64))])
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), held.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.at, len(words)), lists], ["id", "elements"])
+
+
+@dataclass
+class _Block:
+    """Documents of one side of several comparisons; comparison i has those from ``at[i]`` on."""
+
+    n: np.ndarray
+    at: np.ndarray
+    ids: np.ndarray
+    classes: np.ndarray
+    apart: np.ndarray
+    signatures: np.ndarray
+    keys: np.ndarray
+    elements: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ListArray) -> _Block:
+        held, n = column.flatten(), np.diff(column.offsets.to_numpy())
+        plain = {c: held.field(c).to_numpy(zero_copy_only=False) for c in ("id", "class", "apart")}
+        signatures = np.frombuffer(b"".join(held.field("signature").to_pylist()), np.uint8).reshape(len(held), -1)
+        keys = held.field("keys").flatten().to_numpy().reshape(len(held), -1)
+        elements = held.field("elements")
+        lengths = elements.value_lengths().to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        return cls(n, np.cumsum(n) - n, plain["id"], plain["class"], plain["apart"], signatures, keys, elements.flatten().to_numpy(), ends)
+
+    def of_pairs(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``rows``, element) of all elements of these documents."""
+        n = self.ends[rows + 1] - self.ends[rows]
+        place = np.repeat(np.arange(len(rows)), n)
+        return place, self.elements[np.arange(int(n.sum())) + np.repeat(self.ends[rows] - np.cumsum(n) + n, n)]
+
+
+def _alike(left: _Block, right: _Block, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the weighted Jaccard similarity of each pair of documents is high enough."""
+    out, total = np.zeros(len(a), bool), left.ends[a + 1] - left.ends[a] + right.ends[b + 1] - right.ends[b]
+    for at, to in slices(np.concatenate([[0], np.cumsum(total)]), 1 << 22):
+        to = min(to, at + (1 << (63 - _ELEMENT_BITS)))
+        while at < to:
+            sides = [side.of_pairs(rows[at:to]) for side, rows in ((left, a), (right, b))]
+            marked = np.sort(np.concatenate([(place << _ELEMENT_BITS) | held for place, held in sides]))
+            shared = np.bincount(marked[1:][marked[1:] == marked[:-1]] >> _ELEMENT_BITS, minlength=to - at)
+            out[at:to] = shared >= SIMILARITY * (total[at:to] - shared)
+            at = to
+    return out
+
+
+def _merging(a_class: np.ndarray, b_class: np.ndarray, agree: np.ndarray, alike) -> list[int]:
+    """The pairs that join classes, given ``alike`` to test pairs by their positions.
+
+    In turn each class offers its likeliest pairs with other classes, twice as many each time. Pairs
+    within a class that has grown meanwhile need no test, so a crowd of near copies takes few.
+    """
+    names, both = np.unique(np.concatenate([a_class, b_class]), return_inverse=True)
+    a, b = both[: len(agree)], both[len(agree) :]
+    root, out, many, todo = np.arange(len(names)), [], 1, np.argsort(-agree, kind="stable")
+    while True:
+        todo = todo[root[a[todo]] != root[b[todo]]]
+        if not len(todo):
+            return out
+        offered = np.zeros(len(todo), bool)
+        for side in (a, b):
+            own = root[side[todo]]
+            order = np.argsort(own, kind="stable")
+            first = np.searchsorted(own[order], own[order])
+            offered[order[np.arange(len(order)) - first < many]] = True
+        tested = todo[offered]
+        for pair in tested[alike(tested)]:
+            low, high = sorted((root[a[pair]], root[b[pair]]))
+            if low != high:
+                root[root == high] = low
+                out.append(int(pair))
+        todo, many = todo[~offered], 2 * many
+
+
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of two classes, from rows of (apart, others): blocks of documents of one key."""
+    """Links between classes, from rows of (key, apart, others): blocks of documents that share the key."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sides = []
-        for column in batch.columns:
-            held = column.flatten()
-            signature = np.frombuffer(b"".join(held.field("signature").to_pylist()), np.uint8).reshape(len(held), -1)
-            n = np.diff(column.offsets.to_numpy())
-            sides.append((n, np.cumsum(n) - n, *(held.field(c).to_numpy(zero_copy_only=False) for c in ("id", "class", "apart")), signature))
-        (n_left, left_at, a, a_class, _, a_bytes), (n_right, right_at, b, b_class, b_apart, b_bytes) = sides
-        pairs = np.concatenate([[0], np.cumsum(n_left.astype(np.int64) * n_right)])
-        for at, to in slices(pairs, 1 << 17):
-            row = np.repeat(np.arange(at, to), np.diff(pairs[at : to + 1]))
-            k = np.arange(pairs[at], pairs[to]) - pairs[row]
-            left, right = left_at[row] + k // n_right[row], right_at[row] + k % n_right[row]
-            # Two documents that are both apart from the leader meet twice; once is enough.
-            new = np.flatnonzero((a_class[left] != b_class[right]) & (~b_apart[right] | (a[left] < b[right])))
-            left, right = left[new], right[new]
-            agree = _agree(a_bytes[left], b_bytes[right])
-            near = agree >= SIMILARITY - UNSURE
-            left, right = a[left[near]], b[right[near]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right)), pa.array(agree[near])], ["a", "b", "agree"]
-            )
+        shared_key, left, right = batch.column(0).to_numpy(), _Block.of(batch.column(1)), _Block.of(batch.column(2))
+        pairs = np.concatenate([[0], np.cumsum(left.n.astype(np.int64) * right.n)])
+        near = []
+        for row in range(batch.num_rows):
+            for at in range(int(pairs[row]), int(pairs[row + 1]), 1 << 17):
+                k = np.arange(at, min(at + (1 << 17), int(pairs[row + 1]))) - pairs[row]
+                a, b = left.at[row] + k // right.n[row], right.at[row] + k % right.n[row]
+                # Two documents that are both apart from the leader meet twice; once is enough.
+                new = (left.classes[a] != right.classes[b]) & (~right.apart[b] | (left.ids[a] < right.ids[b]))
+                a, b = a[new], b[new]
+                agree = _agree(left.signatures[a], right.signatures[b])
+                likely = np.flatnonzero(agree >= SIMILARITY - UNSURE)
+                a, b, agree = a[likely], b[likely], agree[likely]
+                # A pair that shares several keys is compared under the first of them.
+                own = left.keys[a, (left.keys[a] == right.keys[b]).argmax(axis=1)] == shared_key[row]
+                near.append((a[own], b[own], agree[own]))
+        a, b, agree = (np.concatenate(part) for part in zip(*near, strict=True)) if near else (np.zeros(0, int),) * 3
+        test = lambda some: (agree[some] >= SIMILARITY + UNSURE) | _alike(left, right, a[some], b[some])
+        found = _merging(left.classes[a], right.classes[b], agree, test)
+        yield pa.RecordBatch.from_arrays([pa.array(left.ids[a[found]]), pa.array(right.ids[b[found]])], ["a", "b"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,28 +354,36 @@ def _with_class(rows: DataFrame, classes: DataFrame, id_col: str, name: str) ->
     return rows.join(classes.toDF(id_col, "_class"), id_col, "left").withColumn(name, F.coalesce("_class", id_col)).drop("_class")
 
 
-def _likely_across(met: DataFrame, classes: DataFrame, signature: DataFrame) -> DataFrame:
-    """Likely pairs (a, b, agree) that share a key but no class, leaders aside.
+def _links_across(met: DataFrame, classes: DataFrame, texts: DataFrame, source: DataFrame) -> DataFrame:
+    """Links (a, b) that join classes of documents which share a key, leaders aside.
 
     Within a key every document outside the leader's class is compared with all others. They
-    are compared as blocks, so that a crowd makes few rows.
+    are compared as blocks, and a crowd gives no more links than it has documents.
     """
     classes = broadcast_if_small(classes)
     crowd = met.filter("wide and n > 2 and id <> leader").select("key", "id", "leader")
     crowd = _with_class(_with_class(crowd, classes, "id", "class"), classes, "leader", "led_class")
     crowd = stored(crowd.select("key", "id", "class", (F.col("class") != F.col("led_class")).alias("apart")), "crowds")
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK)
     split = crowd.groupBy("key").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart")).filter("n > 1 and n_apart > 0")
-    crowd = crowd.join(split, "key").join(signature, "id")
-    turn, document = F.xxhash64("id"), F.collect_list(F.struct("id", "class", "apart", "signature"))
-    others = crowd.groupBy("key", F.pmod(turn, blocks("n")).alias("block")).agg(document.alias("others"))
+    crowd = stored(crowd.join(split.select("key"), "key"), "crowds")
+    asked = broadcast_if_small(stored(crowd.select("id").distinct(), "asked"))
+    elements = source.join(asked, "id", "left_semi").mapInArrow(_elements, "id long, elements array<long>")
+    held = stored(texts.select("id", "signature", F.slice("bands", 1, BANDS).alias("keys")).join(elements, "id"), "elements")
+    crowd = crowd.join(held, "id")
+
+    size = F.greatest(F.count("*") / BLOCK, F.sum(F.size("elements")) / BLOCK_ELEMENTS)
+    own_size = F.greatest(F.count_if("apart") / BLOCK, F.sum(F.when(F.col("apart"), F.size("elements"))) / BLOCK_ELEMENTS)
+    blocks = stored(crowd.groupBy("key").agg(F.ceil(size).alias("blocks"), F.ceil(own_size).alias("own_blocks")), "blocks")
+    crowd = crowd.join(broadcast_if_small(blocks), "key")
+    turn, document = F.xxhash64("id"), F.collect_list(F.struct("id", "class", "apart", "signature", "keys", "elements"))
+    others = crowd.groupBy("key", F.pmod(turn, F.col("blocks")).alias("block")).agg(document.alias("others"))
     apart = (
         crowd.filter("apart")
-        .groupBy("key", F.pmod(turn, blocks("n_apart")).alias("own"), blocks("n").alias("blocks"))
+        .groupBy("key", F.pmod(turn, F.col("own_blocks")).alias("own"), "blocks")
         .agg(document.alias("apart"))
         .select("key", "apart", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     )
-    return apart.join(others, ["key", "block"]).select("apart", "others").mapInArrow(_across, "a long, b long, agree double").distinct()
+    return apart.join(others, ["key", "block"]).select("key", "apart", "others").mapInArrow(_across, "a long, b long").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -337,15 +433,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = connected_components(links)
 
     # Two documents can be similar though neither is similar to a leader. Whatever shares a key
-    # but no class yet is compared too, the likeliest pairs first, as they join most classes.
-    across = stored(_likely_across(met, classes, texts.select("id", "signature")), "across")
-    for likeliest in (True, False):
-        apart = across.filter((F.col("agree") >= SIMILARITY) == F.lit(likeliest))
-        apart = _with_class(_with_class(apart, classes, "a", "a_class"), classes, "b", "b_class")
-        apart = stored(apart.filter("a_class <> b_class").select("a", "b", "agree"), "apart")
-        if apart.isEmpty():
-            continue
-        more = _links(apart, source)
+    # but no class yet is compared too.
+    more = stored(_links_across(met, classes, texts, source), "across")
+    if not more.isEmpty():
         links = links.union(more)
         classes = connected_components(classes.toDF("a", "b").union(more))
     ends = links.select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count("*").alias("n_links"))

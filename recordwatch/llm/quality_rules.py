@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordwatch.llm.columns import unused
 from recordwatch.llm.words import Words, mix, split_words, window_hashes, windows_within, word_hashes
 from recordwatch.operators.joins import broadcast_if_small
 from recordwatch.sources.stages import stored
@@ -198,11 +199,12 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", h
     Rows that share an id stay if any of them is kept. Rows without an id go.
     """
     verdict = judge(docs, id_col, text_col, host_col)
-    good = verdict.filter("kept").groupBy(F.col(id_col).alias("_id")).agg(F.first("removed_lines").alias("_gone"))
+    own_id, gone = unused(docs, "id", "gone")
+    good = verdict.filter("kept").groupBy(F.col(id_col).alias(own_id)).agg(F.first("removed_lines").alias(gone))
     lines = F.split(F.col(text_col), "\n")
-    rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.size("_gone") > 0, rest).otherwise(F.col(text_col))
-    return docs.join(good, docs[id_col] == good["_id"]).withColumn(text_col, text).select(*docs.columns)
+    rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(gone, i)), "\n")
+    text = F.when(F.size(gone) > 0, rest).otherwise(F.col(text_col))
+    return docs.join(good, docs[id_col] == good[own_id]).withColumn(text_col, text).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

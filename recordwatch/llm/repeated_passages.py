@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordwatch.llm.columns import unused
 from recordwatch.llm.words import Words, mix, split_words, window_hashes, windows_within, word_hashes
 from recordwatch.operators.joins import broadcast_if_small
 from recordwatch.sources.stages import stored
@@ -236,20 +237,21 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Texts that lose nothing stay as they are, line breaks included. Elsewhere kept words are
     joined by one space. Documents of which nothing is left go.
     """
-    found = repeated_windows(docs, id_col, text_col).selectExpr("id as _id", "places as _places", "places is null as _copied")
+    own_id, places, copied = held_names = unused(docs, "id", "places", "copied")
+    found = repeated_windows(docs, id_col, text_col).select("id", "places", F.col("places").isNull()).toDF(*held_names)
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = pa.RecordBatch.from_arrays([batch.column(c) for c in ("_id", text_col, "_places", "_copied")], ["id", "text", "places", "copied"])
+            own = pa.RecordBatch.from_arrays([batch.column(c) for c in (own_id, text_col, places, copied)], ["id", "text", "places", "copied"])
             texts = pa.concat_arrays([part.column("kept_text") for part in _cut(iter([own]))])
             full = np.flatnonzero(pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
             held = [texts if name == text_col else batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(held, names).take(pa.array(full))
 
-    joined = docs.join(found, docs[id_col] == found["_id"], "left")
-    changed = joined.filter("_id is not null").mapInArrow(cut, docs.schema)
-    return joined.filter("_id is null").select(*names).union(changed)
+    joined = docs.join(found, docs[id_col] == found[own_id], "left")
+    changed = joined.filter(F.col(own_id).isNotNull()).mapInArrow(cut, docs.schema)
+    return joined.filter(F.col(own_id).isNull()).select(*names).union(changed)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
