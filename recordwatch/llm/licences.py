@@ -3,7 +3,8 @@
 Texts and templates are normalised alike: ASCII letters in lower case, digits, and every other
 ASCII character a gap between words. Every passage between two bigrams of a template is
 compared with it. Sizes alone bound the coefficient, so templates much longer or shorter than the passage
-are not compared at all.
+are not compared at all. A few words set licences of one family apart: a notice must have those of
+its template and no others.
 """
 
 from __future__ import annotations
@@ -20,6 +21,31 @@ from recordwatch.llm.words import Words, split_words, window_hashes, word_hashes
 
 DICE = 0.8
 
+# Words that set licences of one family apart. Versions count only where a template names one, as
+# clauses are numbered too.
+TELLING = ["nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike", "lesser", "affero", "endorse"]
+VERSIONS = ["1", "2", "3", "4"]
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    """Short and long notices of the Creative Commons licences, versions 3.0 and 4.0."""
+    terms = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    out = []
+    for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+        for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+            name, long = f"CC-{code}-{version}", "-".join(terms[c] for c in code.split("-"))
+            out.append((name, f"Licensed under CC {code} {version}."))
+            out.append((name, f"This work is licensed under a Creative Commons {long} {version} {reach} License."))
+    return out
+
+
 # Licence notices as they are usually written.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -41,14 +67,13 @@ TEMPLATES = [
     ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    *_creative_commons(),
     ("all-rights-reserved", "All rights reserved."),
 ]
 
@@ -64,26 +89,37 @@ def _bigrams(words: Words) -> np.ndarray:
     return window_hashes(word_hashes(words), 2, _FACTOR)
 
 
+def _of_text(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words and of its bigrams."""
+    (words,) = split_words(pa.array([text]), plain=_PLAIN)
+    return word_hashes(words), _bigrams(words)
+
+
 class Templates:
-    """Templates as bigram sets, with an index from each bigram to the templates that have it."""
+    """Templates as bigram sets, with the words that a notice must have and must not have."""
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        self.sets = []
+        self.sets, self.telling = [], []
+        telling, versions = (frozenset(_of_text(" ".join(words))[0].tolist()) for words in (TELLING, VERSIONS))
         for _, text in templates:
-            (words,) = split_words(pa.array([text]), plain=_PLAIN)
-            self.sets.append(frozenset(_bigrams(words).tolist()))
+            words, bigrams = _of_text(text)
+            self.sets.append(frozenset(bigrams.tolist()))
+            own = frozenset(words.tolist())
+            looked_at = telling | versions if own & versions else telling
+            self.telling.append((looked_at, own & looked_at))
         self.all = np.unique(np.array(sorted(set().union(*self.sets)), np.uint64))
 
-    def matches(self, bigrams: np.ndarray, known: np.ndarray) -> list[tuple[int, int, int, float]]:
+    def matches(self, words: np.ndarray, bigrams: np.ndarray, known: np.ndarray) -> list[tuple[int, int, int, float]]:
         """Best passages of one text, as (template, first bigram, bigrams, Dice coefficient).
 
-        ``known`` holds the places of the bigrams that some template has. Passages that overlap
-        a better one are left out; of equals the longer one stays, then the earlier template.
+        ``known`` holds the places of the bigrams that some template has. Of passages that overlap,
+        the one that has most of its template stays, then the one with the least besides.
         """
         found = []
         values = bigrams[known].tolist()
         for t, wanted in enumerate(self.sets):
+            looked_at, own = self.telling[t]
             hits = [(p, v) for p, v in zip(known.tolist(), values) if v in wanted]
             least, most = DICE / (2 - DICE) * len(wanted), (2 - DICE) / DICE * len(wanted)
             at = [p for p, _ in hits]
@@ -98,14 +134,16 @@ class Templates:
                     shared.add(v)
                     done = p + 1
                     dice = 2 * len(shared) / (len(held) + len(wanted))
-                    if dice >= DICE:
-                        found.append((t, start, done - start, dice))
-        found.sort(key=lambda x: (-x[3], -x[2], x[0], x[1]))
+                    if dice >= DICE and looked_at.intersection(words[start : done + 1].tolist()) == own:
+                        found.append((len(shared), dice, -t, -start, done))
+        starts: list[int] = []
         best: list[tuple[int, int, int, float]] = []
-        for one in found:
-            if all(one[1] + one[2] <= b[1] or b[1] + b[2] <= one[1] for b in best):
-                best.append(one)
-        return sorted(best, key=lambda x: x[1])
+        for _, dice, t, start, end in sorted(found, reverse=True):
+            place = bisect_right(starts, -start)
+            if (place == 0 or best[place - 1][1] + best[place - 1][2] <= -start) and (place == len(best) or end <= starts[place]):
+                starts.insert(place, -start)
+                best.insert(place, (-t, -start, end + start, dice))
+        return best
 
 
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,7 +158,7 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
         index = shared.value
         for batch in batches:
             for words in split_words(batch.column(1), plain=_PLAIN):
-                bigrams = _bigrams(words)
+                hashes, bigrams = word_hashes(words), _bigrams(words)
                 slot = np.minimum(np.searchsorted(index.all, bigrams), len(index.all) - 1)
                 known = np.flatnonzero(index.all[slot] == bigrams) if len(index.all) else np.zeros(0, int)
                 text = words.text_of()
@@ -129,7 +167,7 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
                 rows = []
                 for own in np.split(known, cuts) if len(known) else []:
                     t = text[own[0]]
-                    for template, at, n, dice in index.matches(bigrams, own):
+                    for template, at, n, dice in index.matches(hashes, bigrams, own):
                         rows.append((words.at + t, index.names[template], dice, at - words.first[t], n + 1))
                 if rows:
                     at, name, dice, first, n = zip(*rows)
