@@ -28,9 +28,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordwatch.functions.codes import suffix_year
 from recordwatch.functions.flags import flag, valid_value, within_baseline
 from recordwatch.functions.markers import is_marked, record_code
-from recordwatch.operators.joins import null_safe_join
+from recordwatch.operators.joins import bounded_broadcast, null_safe_join
 from recordwatch.sources.sinks import shared_stage
 
 # Sort key for invalid values: larger than any score, so invalid values tie for last.
@@ -66,6 +67,25 @@ def record_candidates(dated: DataFrame, national: DataFrame, by: tuple[str, ...]
     return dated.join(national, [*by, "country_id", "event_id"], "left").where(keep)
 
 
+def record_candidates_by_year(dated: DataFrame, national: DataFrame, first: int, last: int) -> DataFrame:
+    """:func:`record_candidates` for all audit years from ``first`` to ``last`` at once, by ``audit_year``.
+
+    ``national`` holds the national baselines of each audit year. A result meets one row with all
+    baselines of its country and event, and is repeated only for the years in which it is a candidate.
+    """
+    entry = lambda metric: F.array(*[F.max(F.when(F.col("audit_year") == y, F.col(f"old_nr_{metric}"))) for y in range(first, last + 1)])
+    series = national.groupBy("country_id", "event_id").agg(entry("single").alias("_single"), entry("average").alias("_average"))
+    before = lambda metric, year: F.get(f"_{metric}", year - first)
+
+    def open_in(year: Column) -> Column:
+        tests = [valid_value(F.col(v)) & within_baseline(F.col(v), before(m, year)) for m, v in (("single", "best"), ("average", "average"))]
+        return tests[0] | tests[1] | marked()
+
+    years = F.sequence(F.lit(first), F.least(suffix_year("competition_id"), F.lit(last)))
+    rows = dated.join(bounded_broadcast(series), ["country_id", "event_id"], "left").withColumn("audit_year", F.explode(F.filter(years, open_in)))
+    return rows.withColumns({f"old_nr_{m}": before(m, F.col("audit_year")) for m in ("single", "average")}).drop("_single", "_average")
+
+
 def _running_min(daily: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
     """Add running minima over days to a table with one row per (keys, round_date)."""
     w = (

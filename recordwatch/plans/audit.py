@@ -473,8 +473,8 @@ def audit_year_sweep(spark: SparkSession, path: str, years=SWEEP_YEARS) -> DataF
     """Run the inconsistency report for every audit year and count disagreements per year.
 
     A result's round number and date do not depend on the audit year (the year filter
-    keeps or drops whole competitions), so results are dated once and each dated result
-    is repeated for every audit year up to its competition's year. Baselines are built per
+    keeps or drops whole competitions), so results are dated once. Each is repeated only for
+    the audit years in which it could be a record or carries a marker. Baselines are built per
     audit year from one pass over the history. All record scopes are then split by
     ``audit_year`` as well, so the whole sweep is one audit plan over the repeated rows.
     """
@@ -482,14 +482,8 @@ def audit_year_sweep(spark: SparkSession, path: str, years=SWEEP_YEARS) -> DataF
     first, last = min(years), max(years)
     by = ("audit_year",)
     a = RecordAudit(TableSet.from_folder(spark, path), first)
-    dated = a.dated.withColumn(
-        "audit_year",
-        F.explode(F.sequence(F.lit(first), F.least(suffix_year("competition_id"), F.lit(last)))),
-    )
-    fine = base.fine_baselines_by_year(
-        a.tables.concise_single_results, a.tables.concise_average_results, years
-    )
-    candidates = records.record_candidates(dated, base.national(fine, by), by)
+    fine = shared_stage(base.fine_baselines_by_year(a.tables.concise_single_results, a.tables.concise_average_results, years))
+    candidates = records.record_candidates_by_year(a.dated, base.national(fine, by), first, last)
     national = records.national_records(candidates, False, by)
     wider = records.wider_records(
         national, a.tables.countries, base.continental(fine, by), base.world(fine, by), False, by

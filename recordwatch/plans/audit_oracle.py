@@ -123,18 +123,17 @@ STAGE_QUERIES = {
 }
 
 
-# Statements over the audit in which only valid singles count.
-GUARDED = {"records_audit_guarded", "record_plausibility"}
+def over_audit(query: str, year: int = 2019, guard_singles: bool = False) -> str:
+    """The DuckDB statement for a query over the stages of the audit."""
+    stages = AUDIT_STAGES_SQL.replace("{year}", str(year)).replace("{single_guard_y}", "AND y.best > 0" if guard_singles else "")
+    return stages + query
 
 
 def audit_sql(name: str, year: int = 2019, guard_singles: bool | None = None) -> str:
     """The full DuckDB statement for audit stage ``name``."""
     if guard_singles is None:
-        guard_singles = name in GUARDED
-    stages = AUDIT_STAGES_SQL.replace("{year}", str(year)).replace(
-        "{single_guard_y}", "AND y.best > 0" if guard_singles else ""
-    )
-    return stages + STAGE_QUERIES[name]
+        guard_singles = name == "records_audit_guarded"
+    return over_audit(STAGE_QUERIES[name], year, guard_singles)
 
 
 AUDIT_DROPPED_RESULTS_SQL = """
@@ -178,34 +177,3 @@ FROM (
 GROUP BY 1, 2, 3
 """
 STAGE_QUERIES["competition_record_summary"] = COMPETITION_RECORD_SUMMARY_SQL
-
-RECORD_PLAUSIBILITY_SQL = """
-SELECT m.results_id, m.metric, m.person_id, m.event_id, m.label, m.value, p.previous_best,
-       CASE WHEN coalesce(d.format, '') <> 'multi' THEN m.value::DOUBLE / p.previous_best END AS ratio,
-       CASE WHEN m.metric = 'single'
-            THEN list_sort(list_filter([r.value1, r.value2, r.value3, r.value4, r.value5], lambda v: v > 0))[2] END AS next_attempt
-FROM (
-    SELECT results_id, 'single' AS metric, person_id, event_id, competition_id, calculated_single AS label, best AS value
-    FROM audit WHERE 1 IN (NRsingle, CRsingle, WRsingle)
-    UNION ALL
-    SELECT results_id, 'average', person_id, event_id, competition_id, calculated_average, average
-    FROM audit WHERE 1 IN (NRaverage, CRaverage, WRaverage)
-) m
-JOIN results r ON r.id = m.results_id
-JOIN competitions c ON c.id = m.competition_id
-LEFT JOIN disciplines d ON d.id = m.event_id
-LEFT JOIN (
-    SELECT x.results_id, x.metric, min(x.v) AS previous_best
-    FROM (
-        SELECT a.results_id, 'single' AS metric, e.best AS v, e.competition_id, a.competition_id AS own
-        FROM audit a JOIN results e ON e.person_id = a.person_id AND e.event_id = a.event_id
-        UNION ALL
-        SELECT a.results_id, 'average', e.average, e.competition_id, a.competition_id
-        FROM audit a JOIN results e ON e.person_id = a.person_id AND e.event_id = a.event_id
-    ) x
-    JOIN competitions o ON o.id = x.own JOIN competitions f ON f.id = x.competition_id
-    WHERE x.v > 0 AND f.start_date < o.start_date
-    GROUP BY 1, 2
-) p ON p.results_id = m.results_id AND p.metric = m.metric
-"""
-STAGE_QUERIES["record_plausibility"] = RECORD_PLAUSIBILITY_SQL

@@ -10,17 +10,15 @@ from table_rows import assert_same_rows, duck
 
 from recordwatch.operators import timeline
 from recordwatch.plans import review
-from recordwatch.plans.audit_oracle import audit_sql
 from recordwatch.plans.review_oracle import ORACLES
 
-SQL = ORACLES | {"record_plausibility": audit_sql("record_plausibility")}
 DAY = dt.date(2020, 1, 1)
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(ORACLES))
 def test_review_matches_sql(spark, sf001, odd, name):
     for path in (sf001, odd):
-        assert_same_rows(getattr(review, name)(spark, path), duck(path), SQL[name], name)
+        assert_same_rows(getattr(review, name)(spark, path), duck(path), ORACLES[name], name)
 
 
 def test_overlaps_come_once_however_long(spark):
