@@ -1,212 +1,220 @@
 """Token files: ids of documents in order, compressed in blocks by an adaptive range coder.
 
-Three predictors each name the next id: order 2 and order 1 by what followed the last two ids
-and the last id before, order 0 by the id that prevails so far. How well each one did at its
-present confidence is mixed into the probabilities of "order 2 is right", "order 1 is right",
-"order 0 is right" and "none is", and the range coder codes which it is. An id that nobody
-predicted follows literally.
+Predictions of three orders are mixed. Order 2 and order 1 each name the id that last followed the
+last two ids and the last one; order 0 gives every id its share of the whole file. How well the
+first two did when they were as sure as now sets what part of the code range each order gets.
 
 Blocks of up to BLOCK ids start with fresh models and carry a checksum, so each can be read
-alone. Thousands of blocks are coded side by side, one id of each at a time, as numpy vectors.
+alone. Many blocks are coded side by side, one id of each at a time, as numpy vectors.
 
-A file is: MAGIC; the number of documents and of blocks (two unsigned 64-bit integers); the
-document ids (64-bit) and their token counts (64-bit); for each block its number of ids, number
-of 32-bit code words and CRC-32 of its ids (three unsigned 32-bit integers); the code words.
-All integers have their low byte first. Token ids are below 65,536.
+A file is: MAGIC; the number of documents, of blocks and of different ids (three unsigned 64-bit
+integers); the different ids and their shares (32-bit); the document ids (64-bit) and their token
+counts (64-bit); for each block its number of ids, number of 32-bit code words and CRC-32 of its
+ids (three unsigned 32-bit integers); the code words. All integers have their low byte first.
+Token ids are below 65,536.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordwatch.llm.words import slices, text_bytes
 from recordwatch.sources.stages import new_folder, remove_at_exit, stored
 
-MAGIC = b"RWTOKEN1"
+MAGIC = b"RWTOKEN2"
 BLOCK = 4096
 # So many blocks are coded side by side.
 LANES = 1024
 # A file takes documents until it has about this many ids.
-FILE_IDS = 4_000_000
-# Each worker remembers the ids of about this many words.
-REMEMBERED = 250_000
+FILE_IDS = BLOCK * LANES
+# Words given to the tokenizer together.
+NEW_WORDS = 10_000
+# Each worker remembers the ids of words up to about this many bytes.
+REMEMBERED = 64 << 20
 
 _SLOTS = 1024
+_SHARES = 20
 _TOP = 65024
 _U = np.uint64
 _WORD, _HALF, _LOW = _U(32), _U(16), _U(0xFFFFFFFF)
 
 
+class _Shares:
+    """The part of the code range that each id of a file has at order 0, in 2**-20ths."""
+
+    def __init__(self, ids: np.ndarray, shares: np.ndarray):
+        if int(shares.sum()) != (1 << _SHARES if len(ids) else 0):
+            raise ValueError("the shares of the ids are damaged")
+        self.size = np.zeros(65536, _U)
+        self.size[ids] = shares
+        self.begin = np.cumsum(self.size) - self.size
+        self.id_at = np.repeat(ids, shares).astype(np.int32)
+
+
+def _count_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different ids and their shares: at least one each, the rest by frequency."""
+    counts = np.bincount(ids)
+    found = np.flatnonzero(counts)
+    if not len(found):
+        return found, found
+    shares = 1 + counts[found] * ((1 << _SHARES) - len(found)) // len(ids)
+    shares[np.argmax(shares)] += (1 << _SHARES) - shares.sum()
+    return found, shares
+
+
 class _Model:
-    """Predictors and their track records, one row for each block."""
+    """What followed each context in each block, and how often orders 2 and 1 were right."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.base = self.lane * _SLOTS
+        self.base = np.arange(lanes) * _SLOTS
+        self.records = np.arange(lanes) * 16
         # Entries are id * 4 + confidence.
         self.after = [np.zeros(lanes * _SLOTS, np.int32) for _ in range(2)]
-        self.prevailing, self.lead = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
-        self.right = np.full((3, lanes * 4, 3), _TOP // 8, np.int32)
-        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
-
-    def predict(self, n: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """The ids that orders 2, 1 and 0 predict in the first n blocks, and the borders of the
-        code ranges for each of them being right and for none."""
-        last, base, lane = self.last[:n], self.base[:n], self.lane[:n] * 4
-        self.at = [base + (last * 3 + self.before[:n] * 10) % _SLOTS, base + last % _SLOTS]
-        self.held = [table.take(at) for table, at in zip(self.after, self.at)]
-        sure = [self.held[0] & 3, self.held[1] & 3, np.minimum(self.lead[:n] >> 2, 3)]
-        self.rows = [lane + s for s in sure]
-        self.odds = [right.take(row, axis=0) for right, row in zip(self.right, self.rows)]
-        share = ((self.odds[0] + self.odds[1] + 2 * self.odds[2]) >> 2) + 8
-        borders = np.zeros((5, n), np.int64)
-        for order in range(3):
-            np.add(borders[order], share[:, order], out=borders[order + 1])
-        borders[4] = 65536
-        return [self.held[0] >> 2, self.held[1] >> 2, self.prevailing[:n]], borders
-
-    def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
-        """Take in the ids; ``which`` is the first order that was right, 3 for none."""
+        self.right = [np.full(lanes * 16, _TOP // 16, np.int32) for _ in range(2)]
+        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """In the first n blocks: the ids that orders 2 and 1 name, and the 65,536ths of the code
+        range up to which order 2 and order 1 reach."""
+        last, base = self.last[:n], self.base[:n]
+        self.at = [base + ((last * 3 + self.before[:n] * 10) & (_SLOTS - 1)), base + (last & (_SLOTS - 1))]
+        self.held = [table[at] for table, at in zip(self.after, self.at)]
+        self.row = self.records[:n] + ((self.held[0] & 3) << 2 | (self.held[1] & 3))
+        self.odds = [right[self.row] for right in self.right]
+        first = self.odds[0] + 8
+        return self.held[0] >> 2, self.held[1] >> 2, first, first + self.odds[1] + 8
+
+    def learn(self, ids: np.ndarray, hits: tuple[np.ndarray, np.ndarray]) -> None:
+        """Take in the ids; ``hits`` tells where order 2 was right, and where only order 1 was."""
         n = len(ids)
-        won = _WON.take(which, axis=0)
-        for right, row, old in zip(self.right, self.rows, self.odds):
-            right[row] = old + ((won - old) >> 5)
+        for right, odds, hit in zip(self.right, self.odds, hits):
+            right[self.row] = odds + ((hit * _TOP - odds) >> 5)
+        fresh = ids << 2
         for table, at, held in zip(self.after, self.at, self.held):
-            sure = held & 3
-            table[at] = np.where(held >> 2 == ids, held + (sure < 3), np.where(sure > 0, held - 1, ids << 2))
-        lead = self.lead[:n] + np.where(self.prevailing[:n] == ids, 1, -1)
-        np.copyto(self.prevailing[:n], ids, where=lead < 0)
-        np.maximum(lead, 0, out=self.lead[:n])
-        self.before[:n], self.last[:n] = self.last[:n], ids
-
-
-# What the three orders' odds move towards, by the order that was right.
-_WON = np.eye(4, 3, dtype=np.int32) * _TOP
-
-
-def _settle(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Move 32 settled bits out of each short coding interval: (places, words)."""
-    short = np.flatnonzero(width <= _LOW)
-    at, span = low[short], width[short]
-    # An interval across a 32-bit border keeps its larger side, so its upper bits are settled.
-    room = _U(1 << 32) - (at & _LOW)
-    upper = room + room < span
-    at = np.where(upper, at + room, at)
-    low[short] = at << _WORD
-    width[short] = np.where(upper, span - room, np.minimum(span, room)) << _WORD
-    return short, (at >> _WORD).astype(np.uint32)
-
-
-def _narrow(low: np.ndarray, width: np.ndarray, borders: np.ndarray, which: np.ndarray, lane: np.ndarray) -> None:
-    """Go to the part of each coding interval that stands for the order that was right."""
-    begin, unit = borders[which, lane], width >> _HALF
-    low += begin.astype(_U) * unit
-    np.multiply((borders[which + 1, lane] - begin).astype(_U), unit, out=width)
-
-
-def _name(low: np.ndarray, width: np.ndarray, missed: np.ndarray, ids: np.ndarray) -> None:
-    """Go on to the part that stands for an id that no order predicted."""
-    unit = width[missed] >> _HALF
-    low[missed] += ids.astype(_U) * unit
-    width[missed] = unit
-
-
-def _sorted_blocks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks from the longest on, and how many of them have an id at each step."""
-    order = np.argsort(-sizes, kind="stable")
-    steps = np.arange(int(sizes.max(initial=0)))
-    return order, np.searchsorted(-sizes[order], -steps, side="left")
-
-
-def encode_blocks(blocks: list[np.ndarray]) -> list[np.ndarray]:
-    """Code words (unsigned 32-bit) of each block of ids."""
-    return [code for at in range(0, len(blocks), LANES) for code in _encode(blocks[at : at + LANES])]
-
-
-def _encode(blocks: list[np.ndarray]) -> list[np.ndarray]:
-    sizes = np.array([len(b) for b in blocks], np.int64)
-    order, active = _sorted_blocks(sizes)
-    ids = np.zeros((int(sizes.max(initial=0)), len(blocks)), np.int32)
-    for lane, block in enumerate(order):
-        ids[: sizes[block], lane] = blocks[block]
-    model = _Model(len(blocks))
-    low, width = np.zeros(len(blocks), _U), np.full(len(blocks), (1 << 64) - 1, _U)
-    words, lanes = [], []
-    for now, n in zip(ids, active):
-        now = now[:n]
-        guess, borders = model.predict(n)
-        which = np.where(guess[0] == now, 0, np.where(guess[1] == now, 1, np.where(guess[2] == now, 2, 3)))
-        _narrow(low[:n], width[:n], borders, which, model.lane[:n])
-        missed = np.flatnonzero(which == 3)
-        _name(low, width, missed, now[missed])
-        moved, word = _settle(low[:n], width[:n])
-        words.append(word)
-        lanes.append(moved)
-        model.learn(now, which)
+            table[at] = np.where(held >> 2 == ids, np.minimum(held + 1, held | 3), fresh)
+        self.before[:n] = self.last[:n]
+        self.last[:n] = ids
+
+
+def _parts(hits: tuple[np.ndarray, np.ndarray], first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(begin, size) of the part of the code range that belongs to the order that was right."""
+    begin = np.where(hits[0], 0, np.where(hits[1], first, second))
+    end = np.where(hits[0], first, np.where(hits[1], second, 65536))
+    return begin.astype(_U), (end - begin).astype(_U)
+
+
+def encode_blocks(ids: np.ndarray, shares: _Shares) -> list[np.ndarray]:
+    """Code words (unsigned 32-bit) of each block of BLOCK ids; the last block may be shorter."""
+    step = BLOCK * LANES
+    return [code for at in range(0, len(ids), step) for code in _encode(ids[at : at + step], shares)]
+
+
+def _encode(ids: np.ndarray, shares: _Shares) -> list[np.ndarray]:
+    lanes = -(-len(ids) // BLOCK)
+    short = len(ids) - (lanes - 1) * BLOCK
+    table = np.zeros(lanes * BLOCK, np.int32)
+    table[: len(ids)] = ids
+    table = np.ascontiguousarray(table.reshape(lanes, BLOCK).T)
+    model = _Model(lanes)
+    low, width, done = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U), np.zeros(lanes, np.int64)
+    words, owners, carries = [], [], []
+    for t in range(BLOCK if lanes > 1 else short):
+        n = lanes if t < short else lanes - 1
+        now = table[t, :n]
+        by_two, by_one, first, second = model.predict(n)
+        hit = by_two == now
+        hits = (hit, (by_one == now) & ~hit)
+        begin, size = _parts(hits, first, second)
+        unit = width[:n] >> _HALF
+        start, span = begin * unit, size * unit
+        # Ids that neither order named go on to their share of what is left.
+        missed = ~(hits[0] | hits[1])
+        unit = span >> _U(_SHARES)
+        start += shares.begin[now] * unit * missed
+        width[:n] = np.where(missed, shares.size[now] * unit, span)
+        low[:n] += start
+        over = np.flatnonzero(low[:n] < start)
+        if len(over):
+            carries.append((over, done[over] - 1))
+        settled = np.flatnonzero(width[:n] <= _LOW)
+        words.append(low[settled] >> _WORD)
+        owners.append(settled.astype(np.uint16))
+        low[settled] <<= _WORD
+        width[settled] <<= _WORD
+        done[settled] += 1
+        model.learn(now, hits)
     for part in (low >> _WORD, low & _LOW):
-        words.append(part.astype(np.uint32))
-        lanes.append(np.arange(len(blocks)))
-    words, lanes = np.concatenate(words), np.concatenate(lanes)
-    sort = np.argsort(lanes.astype(np.uint16), kind="stable")
-    parts = np.split(words[sort], np.cumsum(np.bincount(lanes, minlength=len(blocks)))[:-1])
-    out: list[np.ndarray] = [parts[0]] * len(blocks)
-    for lane, block in enumerate(order):
-        out[block] = parts[lane]
-    return out
-
-
-def decode_blocks(codes: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
-    """The ids of blocks that :func:`encode_blocks` coded."""
-    return [ids for at in range(0, len(codes), LANES) for ids in _decode(codes[at : at + LANES], sizes[at : at + LANES])]
-
-
-def _decode(codes: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
-    order, active = _sorted_blocks(sizes)
-    lengths = np.array([len(codes[b]) for b in order])
-    stream = np.concatenate([codes[b] for b in order] + [np.zeros(2, np.uint32)]).astype(_U)
+        words.append(part)
+        owners.append(np.arange(lanes, dtype=np.uint16))
+    words = np.concatenate(words)[np.argsort(np.concatenate(owners), kind="stable")]
+    ends = np.cumsum(done + 2)
+    starts = ends - done - 2
+    for lane, place in carries:
+        words[starts[lane] + place] += _U(1)
+    while len(over := np.flatnonzero(words > _LOW)):
+        words[over] &= _LOW
+        words[over - 1] += _U(1)
+    return np.split(words.astype(np.uint32), ends[:-1])
+
+
+def decode_blocks(codes: list[np.ndarray], sizes: np.ndarray, shares: _Shares) -> list[np.ndarray]:
+    """The ids of blocks that :func:`encode_blocks` coded; ``sizes`` must not grow."""
+    return [ids for at in range(0, len(codes), LANES) for ids in _decode(codes[at : at + LANES], sizes[at : at + LANES], shares)]
+
+
+def _decode(codes: list[np.ndarray], sizes: np.ndarray, shares: _Shares) -> list[np.ndarray]:
+    lengths = np.array([len(c) for c in codes])
+    stream = np.concatenate([*codes, np.zeros(2, np.uint32)]).astype(_U)
     at = np.cumsum(lengths) - lengths
-    value = stream[at] << _WORD | stream[at + 1]
+    value, width = stream[at] << _WORD | stream[at + 1], np.full(len(codes), (1 << 64) - 1, _U)
     at += 2
+    steps = int(sizes[0])
+    active = np.searchsorted(-sizes, -np.arange(steps), side="left")
     model = _Model(len(codes))
-    low, width = np.zeros(len(codes), _U), np.full(len(codes), (1 << 64) - 1, _U)
-    ids = np.zeros((len(active), len(codes)), np.int32)
-    for step, n in enumerate(active):
-        guess, borders = model.predict(n)
-        found = np.minimum((value[:n] - low[:n]) // (width[:n] >> _HALF), _U(65535)).astype(np.int64)
-        which = (found >= borders[1]).astype(np.int64) + (found >= borders[2]) + (found >= borders[3])
-        _narrow(low[:n], width[:n], borders, which, model.lane[:n])
-        now = np.where(which == 0, guess[0], np.where(which == 1, guess[1], guess[2]))
-        missed = np.flatnonzero(which == 3)
-        literal = np.minimum((value[missed] - low[missed]) // (width[missed] >> _HALF), _U(65535))
-        _name(low, width, missed, literal)
-        now[missed] = literal
-        moved, _ = _settle(low[:n], width[:n])
-        value[moved] = value[moved] << _WORD | stream[np.minimum(at[moved], len(stream) - 1)]
-        at[moved] += 1
-        ids[step, :n] = now
-        model.learn(now, which)
-    out: list[np.ndarray] = [ids[:0, 0]] * len(codes)
-    for lane, block in enumerate(order):
-        out[block] = ids[: sizes[block], lane].copy()
-    return out
+    ids = np.zeros((steps, len(codes)), np.int32)
+    for t, n in enumerate(active):
+        by_two, by_one, first, second = model.predict(n)
+        unit = width[:n] >> _HALF
+        found = (value[:n] // unit).astype(np.int64)
+        hit = found < first
+        hits = (hit, (found < second) & ~hit)
+        begin, size = _parts(hits, first, second)
+        rest, span = value[:n] - begin * unit, size * unit
+        missed = ~(hits[0] | hits[1])
+        unit = span >> _U(_SHARES)
+        # Only damaged blocks, which the checksum tells, lead to places beyond the last share.
+        named = shares.id_at.take((rest // np.maximum(unit, _U(1))).astype(np.int64), mode="clip")
+        now = np.where(hits[0], by_two, np.where(hits[1], by_one, named))
+        value[:n] = rest - shares.begin[now] * unit * missed
+        width[:n] = np.maximum(np.where(missed, shares.size[now] * unit, span), _U(1))
+        settled = np.flatnonzero(width[:n] <= _LOW)
+        value[settled] = value[settled] << _WORD | stream.take(at[settled], mode="clip")
+        width[settled] <<= _WORD
+        at[settled] += 1
+        ids[t, :n] = now
+        model.learn(now, hits)
+    ids = np.ascontiguousarray(ids.T)
+    return [row[:size] for row, size in zip(ids, sizes)]
 
 
 def write_file(out, doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
     """Write one token file to an open binary stream."""
-    blocks = [ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)]
-    codes = encode_blocks(blocks)
-    index = np.array([(len(b), len(c), zlib.crc32(b.astype("<u4").tobytes())) for b, c in zip(blocks, codes)], "<u4")
-    out.write(MAGIC + np.array([len(doc_ids), len(blocks)], "<u8").tobytes())
+    found, shares = _count_shares(ids)
+    codes = encode_blocks(ids, _Shares(found, shares))
+    blocks = [ids[i : i + BLOCK].astype("<u4") for i in range(0, len(ids), BLOCK)]
+    index = np.array([(len(b), len(c), zlib.crc32(b)) for b, c in zip(blocks, codes)], "<u4")
+    out.write(MAGIC + np.array([len(doc_ids), len(blocks), len(found)], "<u8").tobytes())
+    out.write(found.astype("<u4").tobytes() + shares.astype("<u4").tobytes())
     out.write(doc_ids.astype("<i8").tobytes() + counts.astype("<i8").tobytes() + index.tobytes())
     for code in codes:
         out.write(code.astype("<u4").tobytes())
@@ -216,53 +224,79 @@ def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document ids, token counts, ids) of a token file; a wrong checksum raises ValueError."""
     if data[:8] != MAGIC:
         raise ValueError("not a token file")
-    n_docs, n_blocks = (int(x) for x in np.frombuffer(data, "<u8", 2, 8))
-    doc_ids, counts = np.frombuffer(data, "<i8", 2 * n_docs, 24).reshape(2, n_docs)
-    at = 24 + 16 * n_docs
+    n_docs, n_blocks, n_ids = (int(x) for x in np.frombuffer(data, "<u8", 3, 8))
+    found, shares = np.frombuffer(data, "<u4", 2 * n_ids, 32).reshape(2, n_ids)
+    at = 32 + 8 * n_ids
+    doc_ids, counts = np.frombuffer(data, "<i8", 2 * n_docs, at).reshape(2, n_docs)
+    at += 16 * n_docs
     index = np.frombuffer(data, "<u4", 3 * n_blocks, at).reshape(n_blocks, 3).astype(np.int64)
     stream = np.frombuffer(data, "<u4", int(index[:, 1].sum()), at + 12 * n_blocks)
     codes = np.split(stream, np.cumsum(index[:, 1])[:-1]) if n_blocks else []
-    blocks = decode_blocks(codes, index[:, 0])
+    blocks = decode_blocks(codes, index[:, 0], _Shares(found, shares))
     for i, block in enumerate(blocks):
-        if zlib.crc32(block.astype("<u4").tobytes()) != index[i, 2]:
+        if zlib.crc32(block.astype("<u4")) != index[i, 2]:
             raise ValueError(f"block {i} is damaged")
     return doc_ids, counts, np.concatenate(blocks) if blocks else np.zeros(0, np.int32)
 
 
-_LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
+class WordIds:
+    """Ids of words that white space parts; the tokenizer never joins two of them.
 
-
-class _WordIds(dict):
-    """Ids of words that white space parts; the tokenizer never joins two of them."""
+    Each word is shown to the tokenizer once and then remembered, up to REMEMBERED bytes.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.held = 0
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint16)
+
+    def _learn(self, words: list[str]) -> None:
+        sizes, ids = [self.sizes], [self.ids]
+        for at in range(0, len(words), NEW_WORDS):
+            part = words[at : at + NEW_WORDS]
+            coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(coded.ids, np.uint16))
+            sizes.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(part)))
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
+        # An entry takes some 150 bytes besides its letters.
+        self.held += sum(map(len, words)) + 150 * len(words)
 
     @staticmethod
-    def words(text: str) -> list[bytes]:
-        """Words in a form that texts share: the tokenizer takes capitals for small letters, and
-        a full stop or comma at the end of a word for itself."""
-        data = text.encode()
-        # Special tokens are the exception: they hold only as they are written.
-        return data.split() if b"<|" in data else _LAST_MARK.sub(rb" \1", data.lower()).split()
-
-    def of(self, texts: list[str], end: int) -> tuple[list[int], bytes]:
-        split = [self.words(text) for text in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list(set().union(*split).difference(self))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            ids = coded.ids
-            self[word] = pack(f"<{len(ids)}H", *ids)
-        last = np.array([end], "<u2").tobytes()
-        packed = [b"".join(map(self.__getitem__, words)) + last for words in split]
-        return [len(p) // 2 for p in packed], b"".join(packed)
-
-
-_tokenizers: dict[str, _WordIds] = {}
+    def _plain(texts: pa.Array) -> pa.Array:
+        """Texts in a form that shares more words: the tokenizer takes A-Z for small letters, and a
+        full stop or comma at the end of a word for itself. Special tokens hold only as written."""
+        if pc.any(pc.match_substring(texts, "<|")).as_py():
+            return texts
+        return pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s|\z)", r"\1 \2\3")
+
+    def of(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each text, all their ids), with ``end`` after each text."""
+        split = pc.ascii_split_whitespace(self._plain(texts))
+        words = pc.list_flatten(split).dictionary_encode()
+        different = words.dictionary.to_pylist()
+        if self.held > REMEMBERED:
+            self._forget()
+        self._learn([w for w in different if w not in self.place])
+        # The end of a text counts as one more word.
+        place = np.array([*map(self.place.__getitem__, different), len(self.sizes)], np.int64)
+        ids, sizes = np.append(self.ids, np.uint16(end)), np.append(self.sizes, 1)
+        starts = np.cumsum(sizes) - sizes
+        ends = np.cumsum(pc.list_value_length(split).to_numpy().astype(np.int64))
+        order = place[np.insert(words.indices.to_numpy().astype(np.int64), ends, len(different))]
+        lengths = sizes[order]
+        upto = np.cumsum(lengths)
+        from_place = np.repeat(starts[order] - upto + lengths, lengths)
+        return np.diff(upto[ends + np.arange(len(ends))], prepend=0), ids[from_place + np.arange(len(from_place))]
+
+
+_tokenizers: dict[str, WordIds] = {}
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,30 +309,30 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     names = (id_col, text_col)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizers.get(tokenizer_path) or _tokenizers.setdefault(tokenizer_path, _WordIds(tokenizer_path))
-        ids, counts, packed, total = [], [], [], 0
+        words = _tokenizers.get(tokenizer_path) or _tokenizers.setdefault(tokenizer_path, WordIds(tokenizer_path))
+        held, total = [], 0
 
         def flush() -> pa.RecordBatch:
+            docs, counts, ids = (np.concatenate(part) for part in zip(*held))
+            held.clear()
             target, base = fs.FileSystem.from_uri(folder)
             path = f"{base}/{uuid.uuid4().hex}.tokens"
             with target.open_output_stream(path) as out:
-                write_file(out, np.array(ids), np.array(counts), np.frombuffer(b"".join(packed), "<u2").astype(np.int32))
+                write_file(out, docs, counts, ids)
             return pa.RecordBatch.from_pydict(
-                {"path": [f"{folder}/{path.rsplit('/', 1)[1]}"], "first_doc": [ids[0]], "last_doc": [ids[-1]], "n_tokens": [sum(counts)]}
+                {"path": [f"{folder}/{path.rsplit('/', 1)[1]}"], "first_doc": [int(docs[0])], "last_doc": [int(docs[-1])], "n_tokens": [len(ids)]}
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                n, data = words.of([t or "" for t in part.column(1).to_pylist()], end_id)
-                ids += part.column(0).to_pylist()
-                counts += n
-                packed.append(data)
-                total += sum(n)
+            texts = batch.column(1).fill_null("")
+            for at, to in slices(text_bytes(texts)[1]):
+                counts, ids = words.of(texts[at:to], end_id)
+                held.append((batch.column(0)[at:to].to_numpy(), counts, ids))
+                total += len(ids)
                 if total >= FILE_IDS:
                     yield flush()
-                    ids, counts, packed, total = [], [], [], 0
-        if ids:
+                    total = 0
+        if held:
             yield flush()
 
     target, base = fs.FileSystem.from_uri(folder)
