@@ -77,3 +77,14 @@ def first_overtaken(rows: DataFrame, keys: list[str]) -> DataFrame:
     answers = both.withColumn("entry", F.min("entry").over(better)).where(F.col("day").isNotNull())
     found = answers.groupBy(*keys, "value", "day").agg(F.min("entry").alias("by"))
     return null_safe_join(rows, found, [*keys, "value", "day"])
+
+
+def numbered_runs(table: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """``table`` with ``name``: the number (from 1) of the unbroken run of equal values that a row is in.
+
+    Rows of a key are put in ``order``. Nulls equal each other.
+    """
+    in_order = Window.partitionBy(key).orderBy(*order)
+    # The first row has no row before it, so the default of 1 starts a run there.
+    starts = F.lag(F.lit(0), 1, 1).over(in_order) + (~F.col(value).eqNullSafe(F.lag(value).over(in_order))).cast("int")
+    return table.withColumn(name, F.least(starts, F.lit(1))).withColumn(name, F.sum(name).over(in_order).cast("int"))

@@ -5,14 +5,14 @@ Each function takes ``(spark, path)`` with ``path`` a folder of Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordwatch.functions.attempts import attempts_array
 from recordwatch.functions.markers import is_marked
 from recordwatch.operators.joins import broadcast_if_small, null_safe_join
 from recordwatch.operators.ranking import metric_rows
-from recordwatch.operators.timeline import first_overtaken, least_before, overlapping_pairs, record_when_posted
+from recordwatch.operators.timeline import first_overtaken, least_before, numbered_runs, overlapping_pairs, record_when_posted
 from recordwatch.plans.analytics import dated_by_start
 from recordwatch.plans.audit import DEFAULT_YEAR, RecordAudit
 from recordwatch.sources.sinks import shared_stage
@@ -39,6 +39,25 @@ def continental_record_progression(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def country_switches(spark: SparkSession, path: str) -> DataFrame:
+    """The stints of each person who competed for more than one country, in order of time.
+
+    A stint between two stints for one same country is ``suspect``: a result was probably entered
+    under the wrong country, where it takes or loses national records. ``marked`` counts the
+    results with a record marker. All steps share one shuffle, by person.
+    """
+    marked = is_marked("regional_single_record") | is_marked("regional_average_record")
+    rows = dated_by_start(TableSet.from_folder(spark, path)).select("id", "person_id", "country_id", "start_date", marked.alias("marked"))
+    stints = numbered_runs(rows, "person_id", ["start_date", "id"], "country_id", "stint").groupBy("person_id", "stint").agg(
+        F.first("country_id").alias("country_id"), F.min("start_date").alias("first_date"), F.max("start_date").alias("last_date"),
+        F.count("*").alias("results"), F.count_if("marked").alias("marked"),
+    )
+    person = Window.partitionBy("person_id")
+    by_time = person.orderBy("stint")
+    between = F.coalesce(F.lag("country_id").over(by_time) == F.lead("country_id").over(by_time), F.lit(False))
+    return stints.withColumn("suspect", between).withColumn("stints", F.max("stint").over(person)).where("stints > 1").drop("stints")
+
+
 def overlapping_attendance(spark: SparkSession, path: str) -> DataFrame:
     """Persons with results at two competitions on the same days: one row per person and pair.
 

@@ -104,7 +104,38 @@ LEFT JOIN (
 ) p ON p.results_id = m.results_id AND p.metric = m.metric
 """
 
+# A stint is named by the last result before it that was for another country.
+COUNTRY_SWITCHES_SQL = """
+WITH dated AS (
+    SELECT r.person_id, r.country_id, r.id, c.start_date,
+           coalesce(trim(regional_single_record), '') <> '' OR coalesce(trim(regional_average_record), '') <> '' AS marked
+    FROM results r JOIN competitions c ON c.id = r.competition_id
+),
+placed AS (
+    SELECT x.person_id, x.country_id, x.id, x.start_date, x.marked, max(row(y.start_date, y.id)) AS other
+    FROM dated x LEFT JOIN dated y
+      ON y.person_id = x.person_id AND y.country_id <> x.country_id
+     AND (y.start_date < x.start_date OR y.start_date = x.start_date AND y.id < x.id)
+    GROUP BY ALL
+),
+stints AS (
+    SELECT person_id, country_id, min(start_date) AS first_date, max(start_date) AS last_date, min(row(start_date, id)) AS begins,
+           count(*) AS results, count(*) FILTER (marked) AS marked
+    FROM placed GROUP BY person_id, country_id, other
+),
+numbered AS (
+    SELECT *, (SELECT count(*) FROM stints b WHERE b.person_id = a.person_id AND b.begins <= a.begins)::INTEGER AS stint FROM stints a
+)
+SELECT n.person_id, n.stint, n.country_id, n.first_date, n.last_date, n.results, n.marked,
+       coalesce(b.country_id = f.country_id, false) AS suspect
+FROM numbered n
+LEFT JOIN numbered b ON b.person_id = n.person_id AND b.stint = n.stint - 1
+LEFT JOIN numbered f ON f.person_id = n.person_id AND f.stint = n.stint + 1
+WHERE b.stint IS NOT NULL OR f.stint IS NOT NULL
+"""
+
 ORACLES = {
+    "country_switches": COUNTRY_SWITCHES_SQL,
     "record_plausibility": over_audit(RECORD_PLAUSIBILITY_SQL, guard_singles=True),
     "continental_record_progression": CONTINENTAL_RECORD_PROGRESSION_SQL,
     "records_lost_to_late_postings": RECORDS_LOST_TO_LATE_POSTINGS_SQL,

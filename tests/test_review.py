@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 
 import pytest
@@ -57,3 +58,15 @@ def test_values_overtaken_later(spark, seed):
     fell = {r.id: tuple(r.by) for r in timeline.first_overtaken(likely, ["event"]).where("by.posted > posted").collect()}
     posted = {i: k[2] for k, (_, i) in rows.items()}
     assert fell == {i: by for i, by in lost.items() if by and by[0] > posted[i]}
+
+
+def test_runs_are_numbered(spark):
+    draw = random.Random(4)
+    rows = [(draw.choice("ab"), i, draw.choice(["x", "x", "y", None])) for i in range(80)]
+    table = spark.createDataFrame(rows, "who string, at int, value string")
+    got = {r["at"]: r.run for r in timeline.numbered_runs(table, "who", ["at"], "value", "run").collect()}
+    want = {}
+    for who in "ab":
+        runs = itertools.groupby((r for r in rows if r[0] == who), lambda r: r[2])
+        want |= {r[1]: n for n, (_, run) in enumerate(runs, 1) for r in run}
+    assert got == want
