@@ -24,10 +24,8 @@ from recordwatch.sources.stages import stored
 UNKNOWN = "und"
 FEATURES = 1 << 12
 CENTROIDS = 4
-# At most about this many labelled texts of each language are learned from, up to this many bytes each.
+# About this many labelled texts of each language are learned from.
 LABELLED_TEXTS = 400
-# Languages that can be told apart in one model.
-MOST_LANGUAGES = 200
 # This share of the labelled texts is nearer to its centroid than the limit of rejection.
 ACCEPTED = 0.995
 
@@ -95,15 +93,16 @@ def _clusters(x: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.n
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit the centroids on a bounded sample of labelled texts: about ``LABELLED_TEXTS`` a language.
 
-    The sample is drawn by a hash of the id. Rows without a label or text teach nothing.
-    Only the counted features of the sample reach the driver, not its texts.
+    The sample is drawn by a hash of the id. Rows without a label or text teach nothing. Each
+    language is fitted in a task of its own, so there may be any number of them; only their
+    centroids reach the driver, some 64 KB a language.
     """
     known = labelled.select(
         F.xxhash64(F.col(id_col).cast("string")).alias("draw"),
         F.col(text_col).cast("string").alias("text"),
         F.col(lang_col).cast("string").alias("lang"),
     ).filter("lang is not null and text is not null")
-    share = known.groupBy("lang").agg((F.lit(float(LABELLED_TEXTS)) / F.count("*")).alias("share")).orderBy(F.col("share"), "lang").limit(MOST_LANGUAGES)
+    share = known.groupBy("lang").agg((F.lit(float(LABELLED_TEXTS)) / F.count("*")).alias("share"))
     drawn = known.join(broadcast_if_small(stored(share, "languages")), "lang").filter((F.col("draw").bitwiseAND(0xFFFFFF)) < F.col("share") * (1 << 24))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,21 +113,35 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(rows)), rows], ["lang", "features"])
                 at += len(rows)
 
-    rows = drawn.select("lang", "text").mapInArrow(features, "lang string, features binary").collect()
-    rows.sort(key=lambda r: (r["lang"], r["features"]))
-    names = np.array([r["lang"] for r in rows])
-    x = np.array([np.frombuffer(r["features"], np.float16) for r in rows], np.float32).reshape(-1, FEATURES)
-    idf = np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))) + 1
-    x = _unit(x * idf)
-    languages, centroids, limits = [], [np.zeros((0, FEATURES))], []
-    for lang in sorted(set(names)):
-        own = x[names == lang]
-        centres, nearest = _clusters(own, CENTROIDS)
-        languages += [str(lang)] * len(centres)
-        centroids.append(centres)
-        far = 1 - (own * centres[nearest]).sum(axis=1)
-        limits += [float(np.quantile(far, ACCEPTED))] * len(centres)
-    return Model(languages, np.concatenate(centroids).astype(np.float32), idf.astype(np.float32), np.array(limits))
+    sample = stored(drawn.select("lang", "text").mapInArrow(features, "lang string, features binary"), "features").groupBy("lang")
+
+    def matrix(own: pa.Table) -> np.ndarray:
+        rows = sorted(own.column("features").to_pylist())
+        return np.array([np.frombuffer(row, np.float16) for row in rows], np.float32)
+
+    def occurrences(own: pa.Table) -> pa.Table:
+        return pa.table({"n": [own.num_rows], "texts": [(matrix(own) > 0).sum(axis=0).astype(np.int64).tobytes()]})
+
+    texts, with_feature = 0, np.zeros(FEATURES, np.int64)
+    for row in sample.applyInArrow(occurrences, "n long, texts binary").toLocalIterator():
+        texts += row.n
+        with_feature += np.frombuffer(row.texts, np.int64)
+    idf = np.log((1 + texts) / (1 + with_feature)) + 1
+
+    def fit(own: pa.Table) -> pa.Table:
+        x = _unit(matrix(own) * idf)
+        centres, nearest = _clusters(x, CENTROIDS)
+        limit = float(np.quantile(1 - (x * centres[nearest]).sum(axis=1), ACCEPTED))
+        return pa.table({"lang": own.column("lang")[:1], "centres": [centres.astype(np.float32).tobytes()], "limit": [limit]})
+
+    fitted = sorted(sample.applyInArrow(fit, "lang string, centres binary, limit double").collect(), key=lambda r: r.lang)
+    centroids = [np.frombuffer(r.centres, np.float32).reshape(-1, FEATURES) for r in fitted]
+    return Model(
+        [r.lang for r, own in zip(fitted, centroids) for _ in own],
+        np.concatenate([np.zeros((0, FEATURES), np.float32), *centroids]),
+        idf.astype(np.float32),
+        np.array([r.limit for r, own in zip(fitted, centroids) for _ in own]),
+    )
 
 
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

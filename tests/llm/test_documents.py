@@ -169,6 +169,16 @@ def test_languages(spark):
     assert {r.nearest for r in language_id.identify(odd, nothing).collect()} == {"und"}
 
 
+def test_any_number_of_languages(spark):
+    """Each made-up language has a few words of its own."""
+    rows = [(3 * i + n, " ".join(prose(i, 20 + n)), f"l{i}") for i in range(230) for n in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.learn(docs)
+    assert len(set(model.languages)) == 230
+    found = {r.doc_id: r.nearest for r in language_id.identify(docs, model).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_licence_notices(spark):
     texts = [
         (1, "Some text.\nLicensed under the Apache License, Version 2.0.\nMore text."), (2, "released UNDER the mit license"),

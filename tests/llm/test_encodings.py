@@ -70,6 +70,23 @@ def test_damaged_token_file_is_noticed():
         token_files.read_file(bytes(data))
 
 
+def test_token_files_use_what_is_predictable():
+    """Frequent ids and ids that follow each other take few bits, in any number of blocks."""
+    draw = np.random.default_rng(3)
+    for n in (0, 1, token_files.BLOCK, 5 * token_files.BLOCK + 7, 60 * token_files.BLOCK):
+        frequent, following = np.minimum(draw.zipf(1.5, n), 65_535), np.arange(n) % 900 + 40_000
+        sizes = []
+        for ids in (frequent, following):
+            out = io.BytesIO()
+            token_files.write_file(out, np.array([1]), np.array([n]), ids.astype(np.int32))
+            assert (token_files.read_file(out.getvalue())[2] == ids).all()
+            sizes.append(8 * len(out.getvalue()))
+    counts = np.unique(frequent, return_counts=True)[1]
+    # Each different id takes 64 bits in the table of shares.
+    assert sizes[0] < 64 * len(counts) - 1.15 * (counts * np.log2(counts / n)).sum()
+    assert sizes[1] < 5 * n
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     """A made-up ARC file of one version."""
     rest = "" if version == 1 else "200 - - 0 f "
