@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordwatch.functions.attempts import attempts_array
 from recordwatch.functions.markers import canonical_case
 from recordwatch.functions.zones import utc_instant
+from recordwatch.operators.joins import bounded_broadcast
 from recordwatch.operators.ranking import global_rank, grouped_rank, metric_rows, running_best_rows
 from recordwatch.sources.sinks import shared_stage
 from recordwatch.sources.tables import TableSet
@@ -187,9 +188,10 @@ def sum_of_ranks(spark: SparkSession, path: str) -> DataFrame:
     which needs no person x event product.
     """
     t = _tables(spark, path)
-    events = t.results.select("event_id").distinct().join(
+    # There are few events with many results each: broadcast them, so that no task gets a whole event.
+    events = bounded_broadcast(t.results.select("event_id").distinct().join(
         t.disciplines.select(F.col("id").alias("event_id")), "event_id", "left_semi"
-    )
+    ))
     pbs = (
         t.results.where(F.col("best") > 0)
         .join(events, "event_id", "left_semi")
@@ -199,9 +201,9 @@ def sum_of_ranks(spark: SparkSession, path: str) -> DataFrame:
     # Read for the per-event counts, the penalty total and the per-person sums.
     ranked = shared_stage(grouped_rank(pbs, ["event_id"], "value", "world_rank"))
     per_event = ranked.groupBy("event_id").agg(F.count("*").alias("ranked"))
-    penalty = events.join(per_event, "event_id", "left").select(
+    penalty = bounded_broadcast(events.join(per_event, "event_id", "left").select(
         (F.lit(1) + F.coalesce(F.col("ranked"), F.lit(0))).alias("penalty"), "event_id"
-    )
+    ))
     # One number: the total a person ranked in no event would get.
     all_penalties = penalty.agg(F.sum("penalty")).first()[0] or 0
     per_person = (

@@ -79,3 +79,15 @@ def test_personal_best_progression_reads_results_once(spark, sf001):
     plan = formatted(analytics.personal_best_progression(spark, sf001))
     assert len(re.findall(r"Location: [^\n]*/results\.parquet", plan)) == 1
     assert len(re.findall(r"\n\(\d+\) Window", plan)) == 1
+
+
+def test_sum_of_ranks_spreads_the_persons_of_an_event(spark, sf0001):
+    """However large the tables are, no task gets all persons of an event."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = formatted(analytics.sum_of_ranks(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(person_id" in plan
+    assert "hashpartitioning(event_id" not in plan
