@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordwatch.operators.joins import bounded_broadcast
 from recordwatch.sources.sinks import replace_table
 from recordwatch.sources.tables import schema_of
 
@@ -34,10 +35,14 @@ def rejection_reason() -> Column:
 
 
 def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected-with-reason). Repeated ids are found with one aggregation on id."""
-    repeated = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("_n")).where(
+    """(accepted, rejected-with-reason). Repeated ids are found with one aggregation on id.
+
+    They are found at once and serve both tables. They are few as a rule, so that only ids are
+    shuffled and the rows stay where they are read.
+    """
+    repeated = bounded_broadcast(raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("_n")).where(
         F.col("_n") > 1
-    ).select("id", F.lit(True).alias("_repeated"))
+    ).select("id", F.lit(True).alias("_repeated")))
     tagged = raw.join(repeated, "id", "left").withColumn(
         "reason",
         F.coalesce(rejection_reason(), F.when(F.col("_repeated"), F.lit("repeated_id"))),

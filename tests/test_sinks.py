@@ -67,6 +67,17 @@ def test_ingest_quarantines_null_and_repeated_rows(spark):
     assert reasons == [(3, "repeated_id"), (3, "repeated_id"), (4, "null_person_id")]
 
 
+def test_screening_leaves_rows_where_they_are_read(spark, sf0001):
+    """Ids alone are shuffled to find the repeated ones, however large the tables are."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [t._jdf.queryExecution().executedPlan().toString() for t in ingest.split_rows(TableSet.from_folder(spark, sf0001).results)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_ingest_writes_accepted_and_quarantine(spark, sf001):
     base = tempfile.mkdtemp(prefix="ingest-")
     out = history.ingest_results(spark, sf001, target=base + "/accepted", quarantine=base + "/rejected")
