@@ -341,8 +341,10 @@ def store_results(results: DataFrame, target: str) -> DataFrame:
     """Store a results table partitioned by the year in the competition id.
 
     The audit then skips earlier years, and :func:`upsert_record_markers` replaces only those it changes.
+    Results from a table that is stored this way lie together by year and are written as they come.
     """
-    return replace_table(_with_year(results.select(*RESULTS_COLUMNS)), target, partition_by=[YEAR_PARTITION])
+    gathered = YEAR_PARTITION in results.columns
+    return replace_table(_with_year(results.select(*RESULTS_COLUMNS)), target, partition_by=[YEAR_PARTITION], gathered=gathered)
 
 
 def _with_year(results: DataFrame) -> DataFrame:

@@ -36,15 +36,17 @@ def replace_table(
     target: str,
     partition_by: list[str] | None = None,
     dynamic_partitions: bool = False,
+    gathered: bool = False,
 ) -> DataFrame:
     """Overwrite ``target`` with ``df`` and return the stored table.
 
     Reruns are safe: the previous content is replaced, never appended to. With
     ``dynamic_partitions`` only the partitions present in ``df`` are replaced. When ``df``
-    reads from ``target`` itself, cut its lineage first (see :func:`materialize`).
+    reads from ``target`` itself, cut its lineage first (see :func:`materialize`). Rows that are
+    ``gathered``, as those of a partition already lie in few files, are not shuffled again.
     """
     spark = df.sparkSession
-    if partition_by:
+    if partition_by and not gathered:
         # Rows of a partition meet in few tasks, so that each writes few files.
         df = df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_PARTITION)))
     writer = df.write.mode("overwrite").format("parquet")

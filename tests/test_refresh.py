@@ -66,3 +66,14 @@ def test_newest_rows_survive_compaction_and_replays(spark):
         want |= rows
         append_changes(spark.createDataFrame([(*k, v) for k, v in rows.items()], "p string, e string, v int"), target, number, ["p", "e"], compact_every=2)
     assert {(r.p, r.e): r.v for r in read_changes(spark, target, ["p", "e"]).collect()} == want
+
+
+def test_results_stored_by_year_are_not_shuffled_again(spark, sf0001, monkeypatch):
+    by_year = store_results(TableSet.from_folder(spark, sf0001).results, new_folder(spark, "by-year"))
+
+    def stop(*_):
+        raise AssertionError("results are shuffled")
+
+    monkeypatch.setattr(type(by_year), "repartition", stop)
+    again = store_results(by_year, new_folder(spark, "again"))
+    assert rows_of_spark(again) == rows_of_spark(by_year)
