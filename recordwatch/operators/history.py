@@ -46,9 +46,12 @@ def history_candidates(results: DataFrame, competitions: DataFrame) -> DataFrame
     ).where(F.col("value") > 0)
 
 
-def best_per_key(rows: DataFrame) -> DataFrame:
-    """Reduce rows to the smallest (value, id) per history key (partial aggregation first)."""
-    best = rows.groupBy(*HISTORY_KEY).agg(
+def best_per_key(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Reduce rows to the smallest (value, id) per history key (partial aggregation first).
+
+    ``spread_by`` names columns that depend on the key alone and by which the rows are partitioned.
+    """
+    best = rows.groupBy(*HISTORY_KEY, *spread_by).agg(
         F.min(F.struct("value", "id", "country_id", "month", "day")).alias("b")
     )
     return best.select(
@@ -88,16 +91,15 @@ def rebuild(results: DataFrame, competitions: DataFrame, countries: DataFrame) -
     return with_continent(best_per_key(history_candidates(results, competitions)), countries)
 
 
-def merge(history: DataFrame, batch: DataFrame, competitions: DataFrame, countries: DataFrame) -> DataFrame:
-    """The history after merging a batch of results into it (idempotent)."""
-    fresh = best_per_key(history_candidates(batch, competitions))
-    stored = history.select("metric", "id", "value", "person_id", "event_id", "country_id", "year", "month", "day")
-    return with_continent(best_per_key(stored.unionByName(fresh)), countries)
+def merge(history: DataFrame, fresh: DataFrame, countries: DataFrame, slots: int) -> DataFrame:
+    """The history after merging the bests of new results into it (idempotent).
 
-
-def touched_keys(batch: DataFrame, competitions: DataFrame) -> DataFrame:
-    """The (metric, year) partitions a batch can change."""
-    return history_candidates(batch, competitions).select("metric", "year").distinct()
+    Rows of a metric and year meet in up to ``slots`` tasks, which can store them without another shuffle.
+    """
+    stored = history.select(*fresh.columns)
+    slot = F.pmod(F.xxhash64("person_id", "event_id"), F.lit(slots))
+    both = stored.unionByName(fresh).withColumn("_slot", slot).repartition("metric", "year", "_slot")
+    return with_continent(best_per_key(both, "_slot"), countries)
 
 
 def split_by_metric(history: DataFrame) -> dict[str, DataFrame]:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordwatch.operators import history
-from recordwatch.operators.joins import null_safe_join
+from recordwatch.operators.joins import bounded_broadcast, null_safe_join
 from recordwatch.sources import ingest
-from recordwatch.sources.sinks import materialize, read_target, replace_table
+from recordwatch.sources.sinks import FILES_PER_PARTITION, materialize, read_target, replace_table, shared_stage
 from recordwatch.sources.tables import TableSet
 
 
@@ -53,22 +53,24 @@ def merge_results_batch(
     checkpointed first because they are computed from the partitions being replaced.
     Rerunning a batch leaves the table unchanged. Returns the stored table.
     """
-    touched = history.touched_keys(batch, competitions)
-    fresh = history.rebuild(batch, competitions, countries).select(*history.HISTORY_COLUMNS)
+    # Read for the partitions that it touches and for the merge.
+    fresh = shared_stage(history.best_per_key(history.history_candidates(batch, competitions)))
+    first = history.with_continent(fresh, countries).select(*history.HISTORY_COLUMNS)
     try:
         # The declared schema also reads a table that holds no rows yet.
-        stored = read_target(spark, target, fresh.schema).select(*history.HISTORY_COLUMNS)
+        stored = read_target(spark, target, first.schema).select(*history.HISTORY_COLUMNS)
+        # At most one row for each metric and calendar year.
+        touched = bounded_broadcast(fresh.select("metric", "year").distinct())
         current = null_safe_join(stored, touched, ["metric", "year"], "left_semi")
     except Exception as err:  # no table yet: start from an empty history
         if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
             raise
         current = None
+    by = ["metric", "year"]
     if current is None:
-        merged = fresh
-    else:
-        merged = history.merge(current, batch, competitions, countries)
-    merged = materialize(merged.select(*history.HISTORY_COLUMNS))
-    return replace_table(merged, target, partition_by=["metric", "year"], dynamic_partitions=True)
+        return replace_table(first, target, partition_by=by, dynamic_partitions=True)
+    merged = materialize(history.merge(current, fresh, countries, FILES_PER_PARTITION).select(*history.HISTORY_COLUMNS))
+    return replace_table(merged, target, partition_by=by, dynamic_partitions=True, gathered=True)
 
 
 def history_table(spark: SparkSession, target: str) -> DataFrame:

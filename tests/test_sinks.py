@@ -127,3 +127,15 @@ def test_history_merge_after_a_batch_without_valid_results(spark, sf0001):
         history.merge_results_batch(spark, batch, tables.competitions, tables.countries, target)
     rebuilt = history.concise_results_rebuild(spark, sf0001)
     assert rows_of_spark(history.history_table(spark, target)) == rows_of_spark(rebuilt)
+
+
+def test_history_merge_shuffles_once(spark, sf0001):
+    """Rows that meet in order to be merged also lie together as they are stored."""
+    from recordwatch.operators import history as bests
+
+    t = TableSet.from_folder(spark, sf0001)
+    fresh = spark.createDataFrame([], bests.best_per_key(bests.history_candidates(t.results, t.competitions)).schema)
+    plan = bests.merge(fresh, fresh, t.countries, 8)._jdf.queryExecution().sparkPlan().toString()
+    prepared = bests.merge(fresh, fresh, t.countries, 8)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+    assert prepared.count("Exchange hashpartitioning") == 1
