@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordwatch.operators import records
-from recordwatch.operators.joins import null_safe_join
+from recordwatch.operators.joins import bounded_broadcast, broadcast_if_small, null_safe_join
 from recordwatch.operators.ranking import metric_rows
 from recordwatch.plans.audit import AUDIT_COLUMNS, AUDIT_SCHEMA, RecordAudit, finish_audit
-from recordwatch.sources.sinks import materialize, read_target, replace_table, shared_stage
+from recordwatch.sources.sinks import materialize, read_target, replace_table
 from recordwatch.sources.tables import TableSet, schema_of
 from recordwatch.sources.versions import append_changes, read_changes
 
@@ -222,11 +222,12 @@ def reaudit_touched(
     """
     spark = tables.spark
     results = tables.results
-    pairs = new_results.select("competition_id", "event_id").distinct()
-    scopes = shared_stage(
+    # These are few beside the results: broadcast, they spare shuffles of all results by event.
+    pairs = bounded_broadcast(new_results.select("competition_id", "event_id").distinct())
+    scopes = bounded_broadcast(
         results.join(pairs, ["competition_id", "event_id"], "left_semi").select("event_id", "country_id").distinct()
     )
-    events = scopes.select("event_id").distinct()
+    events = broadcast_if_small(scopes.select("event_id").distinct())
     scoped = results.join(scopes, ["event_id", "country_id"], "left_semi")
     a = RecordAudit(
         tables.with_tables(results=scoped), year, guard_singles,

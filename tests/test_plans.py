@@ -7,6 +7,7 @@ import re
 import pytest
 
 from recordwatch.plans import analytics, audit, quality
+from recordwatch.sources.tables import TableSet
 
 QUERIES = [
     audit.records_audit, audit.inconsistency_report, audit.day_bests, audit.apply_fixes,
@@ -32,7 +33,6 @@ def test_plan_shape(spark, sf001, fn):
 
 def test_history_filter_reaches_the_scan(spark, sf001):
     from recordwatch.operators.baselines import fine_baselines
-    from recordwatch.sources.tables import TableSet
 
     t = TableSet.from_folder(spark, sf001)
     plan = formatted(fine_baselines(t.concise_single_results, t.concise_average_results, 2019))
@@ -91,3 +91,25 @@ def test_sum_of_ranks_spreads_the_persons_of_an_event(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "hashpartitioning(person_id" in plan
     assert "hashpartitioning(event_id" not in plan
+
+
+def test_new_results_do_not_shuffle_all_others(spark, sf0001, monkeypatch):
+    """The results that new ones can change are found where they are stored."""
+    from recordwatch.streaming import jobs
+
+    plans = []
+
+    def look(tables, *_, round_source):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (tables.results, round_source))
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "RecordAudit", look)
+    tables = TableSet.from_folder(spark, sf0001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.raises(InterruptedError):
+            jobs.reaudit_touched(tables, tables.results.limit(20), "unused")
+        assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
