@@ -16,10 +16,13 @@ Token ids are below 65,536.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +40,16 @@ BLOCK = 4096
 LANES = 1024
 # A file takes documents until it has about this many ids.
 FILE_IDS = BLOCK * LANES
+# Texts are looked at together up to this many bytes.
+TEXT_BYTES = 8 << 20
 # Words given to the tokenizer together.
-NEW_WORDS = 10_000
+NEW_WORDS = 1000
+# Small letters that normalizing leaves alone, and marks that part from a letter before them. An
+# apostrophe does not: it may belong to what follows.
+LETTERS = "a-zß-öø-ÿа-я"
+MARKS = r"!-&(-/:-@\[-`{-~"
 # Each worker remembers the ids of words up to about this many bytes.
-REMEMBERED = 64 << 20
+REMEMBERED = 128 << 20
 
 _SLOTS = 1024
 _SHARES = 20
@@ -55,10 +64,11 @@ class _Shares:
     def __init__(self, ids: np.ndarray, shares: np.ndarray):
         if int(shares.sum()) != (1 << _SHARES if len(ids) else 0):
             raise ValueError("the shares of the ids are damaged")
-        self.size = np.zeros(65536, _U)
-        self.size[ids] = shares
-        self.begin = np.cumsum(self.size) - self.size
-        self.id_at = np.repeat(ids, shares).astype(np.int32)
+        size = np.zeros(65536, _U)
+        size[ids] = shares
+        # Where each id's share begins, and its size in the low half.
+        self.ranges = (np.cumsum(size) - size) << _WORD | size
+        self.id_at = np.repeat(ids, shares).astype(np.uint16)
 
 
 def _count_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,45 +82,68 @@ def _count_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, shares
 
 
-class _Model:
-    """What followed each context in each block, and how often orders 2 and 1 were right."""
+def _followers(contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of each block (a row): whether it is the one that last followed its context, and
+    how often in a row that was so before, up to 3. At first, id 0 counts as the last one."""
+    order = np.argsort(contexts, axis=1, kind="stable")
+    order += np.arange(len(ids))[:, None] * ids.shape[1]
+    order = order.ravel()
+    context, own = contexts.ravel().take(order), ids.ravel().take(order)
+    known = np.zeros(len(own), bool)
+    np.equal(context[1:], context[:-1], out=known[1:])
+    known[:: ids.shape[1]] = False
+    hit = own == 0
+    hit[1:] = np.where(known[1:], own[1:] == own[:-1], hit[1:])
+    again = known.copy()
+    again[1:] &= hit[:-1]
+    twice = again.copy()
+    twice[1:] &= again[:-1]
+    thrice = twice.copy()
+    thrice[2:] &= again[:-2]
+    hits, sure = np.empty(len(own), bool), np.empty(len(own), np.uint8)
+    hits[order] = hit
+    sure[order] = again.view(np.uint8) + twice + thrice
+    return hits.reshape(ids.shape), sure.reshape(ids.shape)
+
+
+def _foresee(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of each block (a row): how sure orders 2 and 1 were, as one number below 16, and
+    which was right: 2, 1 or, if neither was, 0."""
+    sure, right = np.empty(table.shape, np.uint8), np.empty(table.shape, np.uint8)
+    for at in range(0, len(table), 32):
+        ids = table[at : at + 32]
+        last, before = np.zeros_like(ids), np.zeros_like(ids)
+        last[:, 1:], before[:, 2:] = ids[:, :-1], ids[:, :-2]
+        by_two, sure_two = _followers(((last * 3 + before * 10) & (_SLOTS - 1)).astype(np.uint16), ids)
+        by_one, sure_one = _followers((last & (_SLOTS - 1)).astype(np.uint16), ids)
+        sure[at : at + 32] = sure_two << 2 | sure_one
+        right[at : at + 32] = (by_two | by_one).view(np.uint8) + by_two
+    return sure, right
+
+
+class _Odds:
+    """What part of the code range orders 2 and 1 get in each block, in 65,536ths, by how sure they are."""
+
+    # What the odds of both move towards when neither, order 1 or order 2 was right.
+    GOALS = np.array([[8, 8], [8, _TOP + 8], [_TOP + 8, 8]], np.int32).view(np.int64).ravel()
 
     def __init__(self, lanes: int):
-        self.base = np.arange(lanes) * _SLOTS
+        # Two 32-bit integers, order 2 first, are looked up as one.
+        self.odds = np.full(lanes * 32, _TOP // 16 + 8, np.int32).view(np.int64)
         self.records = np.arange(lanes) * 16
-        # Entries are id * 4 + confidence.
-        self.after = [np.zeros(lanes * _SLOTS, np.int32) for _ in range(2)]
-        self.right = [np.full(lanes * 16, _TOP // 16, np.int32) for _ in range(2)]
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """In the first n blocks: the ids that orders 2 and 1 name, and the 65,536ths of the code
-        range up to which order 2 and order 1 reach."""
-        last, base = self.last[:n], self.base[:n]
-        self.at = [base + ((last * 3 + self.before[:n] * 10) & (_SLOTS - 1)), base + (last & (_SLOTS - 1))]
-        self.held = [table[at] for table, at in zip(self.after, self.at)]
-        self.row = self.records[:n] + ((self.held[0] & 3) << 2 | (self.held[1] & 3))
-        self.odds = [right[self.row] for right in self.right]
-        first = self.odds[0] + 8
-        return self.held[0] >> 2, self.held[1] >> 2, first, first + self.odds[1] + 8
-
-    def learn(self, ids: np.ndarray, hits: tuple[np.ndarray, np.ndarray]) -> None:
-        """Take in the ids; ``hits`` tells where order 2 was right, and where only order 1 was."""
-        n = len(ids)
-        for right, odds, hit in zip(self.right, self.odds, hits):
-            right[self.row] = odds + ((hit * _TOP - odds) >> 5)
-        fresh = ids << 2
-        for table, at, held in zip(self.after, self.at, self.held):
-            table[at] = np.where(held >> 2 == ids, np.minimum(held + 1, held | 3), fresh)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-
-
-def _parts(hits: tuple[np.ndarray, np.ndarray], first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(begin, size) of the part of the code range that belongs to the order that was right."""
-    begin = np.where(hits[0], 0, np.where(hits[1], first, second))
-    end = np.where(hits[0], first, np.where(hits[1], second, 65536))
-    return begin.astype(_U), (end - begin).astype(_U)
+
+    def of(self, sure: np.ndarray) -> np.ndarray:
+        self.row = self.records + sure
+        self.now = self.odds.take(self.row, mode="clip")
+        return self.now.view(_U)
+
+    def learn(self, right: np.ndarray) -> None:
+        change = self.GOALS.take(right, mode="clip").view(np.int32)
+        now = self.now.view(np.int32)
+        change -= now
+        change >>= 5
+        change += now
+        self.odds[self.row] = change.view(np.int64)
 
 
 def encode_blocks(ids: np.ndarray, shares: _Shares) -> list[np.ndarray]:
@@ -122,45 +155,61 @@ def encode_blocks(ids: np.ndarray, shares: _Shares) -> list[np.ndarray]:
 def _encode(ids: np.ndarray, shares: _Shares) -> list[np.ndarray]:
     lanes = -(-len(ids) // BLOCK)
     short = len(ids) - (lanes - 1) * BLOCK
-    table = np.zeros(lanes * BLOCK, np.int32)
+    steps = BLOCK if lanes > 1 else short
+    table = np.zeros(lanes * steps, np.int32)
     table[: len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(lanes, BLOCK).T)
-    model = _Model(lanes)
-    low, width, done = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U), np.zeros(lanes, np.int64)
-    words, owners, carries = [], [], []
-    for t in range(BLOCK if lanes > 1 else short):
-        n = lanes if t < short else lanes - 1
-        now = table[t, :n]
-        by_two, by_one, first, second = model.predict(n)
-        hit = by_two == now
-        hits = (hit, (by_one == now) & ~hit)
-        begin, size = _parts(hits, first, second)
-        unit = width[:n] >> _HALF
-        start, span = begin * unit, size * unit
+    table = table.reshape(lanes, steps)
+    sure, right = (np.ascontiguousarray(part.T) for part in _foresee(table))
+    table = np.ascontiguousarray(table.T)
+    odds = _Odds(lanes)
+    low, width = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U)
+    # After each id: the upper half of the range's begin, whether it is settled, and whether it carried.
+    tops, settled, carried = np.empty((steps, lanes), np.uint32), np.empty((steps, lanes), bool), np.empty((steps, lanes), bool)
+    for first in range(0, steps, 32):
+        own = slice(first, first + 32)
+        parts = np.empty(table[own].shape, _U)
+        for row, part in enumerate(parts, first):
+            part[:] = odds.of(sure[row])
+            odds.learn(right[row])
+        two, one = parts & _LOW, parts >> _WORD
+        by_two, missed = right[own] == 2, right[own] == 0
+        begins = np.where(by_two, _U(0), two)
+        sizes = np.where(by_two, two, one)
+        np.add(two, one, out=begins, where=missed)
+        np.subtract(_U(65536), begins, out=sizes, where=missed)
         # Ids that neither order named go on to their share of what is left.
-        missed = ~(hits[0] | hits[1])
-        unit = span >> _U(_SHARES)
-        start += shares.begin[now] * unit * missed
-        width[:n] = np.where(missed, shares.size[now] * unit, span)
-        low[:n] += start
-        over = np.flatnonzero(low[:n] < start)
-        if len(over):
-            carries.append((over, done[over] - 1))
-        settled = np.flatnonzero(width[:n] <= _LOW)
-        words.append(low[settled] >> _WORD)
-        owners.append(settled.astype(np.uint16))
-        low[settled] <<= _WORD
-        width[settled] <<= _WORD
-        done[settled] += 1
-        model.learn(now, hits)
-    for part in (low >> _WORD, low & _LOW):
-        words.append(part)
-        owners.append(np.arange(lanes, dtype=np.uint16))
-    words = np.concatenate(words)[np.argsort(np.concatenate(owners), kind="stable")]
-    ends = np.cumsum(done + 2)
-    starts = ends - done - 2
-    for lane, place in carries:
-        words[starts[lane] + place] += _U(1)
+        ranges = shares.ranges.take(table[own], mode="clip")
+        ranges *= missed
+        for row, begin, size, missing, start, share in zip(range(first, steps), begins, sizes, missed, ranges >> _WORD, ranges & _LOW):
+            width >>= _HALF
+            begin *= width
+            size *= width
+            unit = size >> _U(_SHARES)
+            start *= unit
+            start += begin
+            share *= unit
+            width = np.where(missing, share, size)
+            low += start
+            np.less(low, start, out=carried[row])
+            done = np.less_equal(width, _LOW, out=settled[row])
+            tops[row] = low >> _WORD
+            move = done * _WORD
+            low <<= move
+            width <<= move
+            if row == short - 1:
+                end = low[-1]
+    # What came after the end of the last block does not count.
+    low[-1], settled[short:, -1], carried[short:, -1] = end, False, False
+    settled = np.ascontiguousarray(settled.T)
+    upto = np.cumsum(settled, axis=1, dtype=np.int32)
+    ends = np.cumsum(upto[:, -1] + 2)
+    starts = ends - upto[:, -1] - 2
+    words, early = np.empty(int(ends[-1]), _U), np.ones(int(ends[-1]), bool)
+    early[ends - 2] = early[ends - 1] = False
+    words[early] = np.ascontiguousarray(tops.T)[settled]
+    words[ends - 2], words[ends - 1] = low >> _WORD, low & _LOW
+    times, owners = np.nonzero(carried)
+    np.add.at(words, starts[owners] + upto[owners, times - 1] - 1, _U(1))
     while len(over := np.flatnonzero(words > _LOW)):
         words[over] &= _LOW
         words[over - 1] += _U(1)
@@ -172,39 +221,68 @@ def decode_blocks(codes: list[np.ndarray], sizes: np.ndarray, shares: _Shares) -
     return [ids for at in range(0, len(codes), LANES) for ids in _decode(codes[at : at + LANES], sizes[at : at + LANES], shares)]
 
 
+@np.errstate(divide="ignore")
 def _decode(codes: list[np.ndarray], sizes: np.ndarray, shares: _Shares) -> list[np.ndarray]:
+    lanes, steps = len(codes), int(sizes[0])
     lengths = np.array([len(c) for c in codes])
     stream = np.concatenate([*codes, np.zeros(2, np.uint32)]).astype(_U)
     at = np.cumsum(lengths) - lengths
-    value, width = stream[at] << _WORD | stream[at + 1], np.full(len(codes), (1 << 64) - 1, _U)
+    value, width = stream[at] << _WORD | stream[at + 1], np.full(lanes, (1 << 64) - 1, _U)
     at += 2
-    steps = int(sizes[0])
-    active = np.searchsorted(-sizes, -np.arange(steps), side="left")
-    model = _Model(len(codes))
-    ids = np.zeros((steps, len(codes)), np.int32)
-    for t, n in enumerate(active):
-        by_two, by_one, first, second = model.predict(n)
-        unit = width[:n] >> _HALF
-        found = (value[:n] // unit).astype(np.int64)
-        hit = found < first
-        hits = (hit, (found < second) & ~hit)
-        begin, size = _parts(hits, first, second)
-        rest, span = value[:n] - begin * unit, size * unit
-        missed = ~(hits[0] | hits[1])
-        unit = span >> _U(_SHARES)
-        # Only damaged blocks, which the checksum tells, lead to places beyond the last share.
-        named = shares.id_at.take((rest // np.maximum(unit, _U(1))).astype(np.int64), mode="clip")
-        now = np.where(hits[0], by_two, np.where(hits[1], by_one, named))
-        value[:n] = rest - shares.begin[now] * unit * missed
-        width[:n] = np.maximum(np.where(missed, shares.size[now] * unit, span), _U(1))
-        settled = np.flatnonzero(width[:n] <= _LOW)
-        value[settled] = value[settled] << _WORD | stream.take(at[settled], mode="clip")
-        width[settled] <<= _WORD
-        at[settled] += 1
-        ids[t, :n] = now
-        model.learn(now, hits)
-    ids = np.ascontiguousarray(ids.T)
-    return [row[:size] for row, size in zip(ids, sizes)]
+    odds = _Odds(lanes)
+    # What last followed each context in each block, as id * 4 + 3 - confidence: order 2, then order 1.
+    after, lane = np.full(2 * lanes * _SLOTS, 3, np.uint32), np.arange(2 * lanes).reshape(2, lanes)
+    place, last, before = np.empty_like(lane), np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+    ids = np.empty((steps, lanes), np.uint16)
+    for row in ids:
+        np.multiply(last, 3, out=place[0])
+        place[0] += before
+        place[1] = last
+        place &= _SLOTS - 1
+        place *= 2 * lanes
+        place += lane
+        held = after.take(place, mode="clip")
+        doubt = held & 3
+        parts = odds.of(doubt[0] << 2 | doubt[1])
+        two, one = parts & _LOW, parts >> _WORD
+        width >>= _HALF
+        two *= width
+        one *= width
+        both = two + one
+        by_two, named = value < two, value < both
+        # Ids that neither order named: their share of what is left.
+        width <<= _HALF
+        width -= both
+        width >>= _U(_SHARES)
+        rest = value - both
+        # Only damaged blocks, which the checksum tells, and what follows the end of a block lead to
+        # empty ranges or places beyond the last share.
+        share = (rest // width).view(np.int64)
+        now = np.where(named, np.where(by_two, *(held >> 2)), shares.id_at.take(share, mode="clip")).astype(np.int64)
+        size = shares.ranges.take(now, mode="clip")
+        rest -= (size >> _WORD) * width
+        size &= _LOW
+        size *= width
+        value = np.where(named, np.where(by_two, value, value - two), rest)
+        width = np.where(named, np.where(by_two, two, one), size)
+        done = width <= _LOW
+        move = done * _WORD
+        value <<= move
+        width <<= move
+        value |= stream.take(at, mode="clip") * done
+        at += done
+        odds.learn(named.view(np.uint8) + by_two)
+        fresh = (now << 2).astype(np.uint32)
+        # One doubt less if the id was held already, else three.
+        held -= fresh
+        np.minimum(held, 4, out=held)
+        np.maximum(held, 1, out=held)
+        fresh -= 1
+        held += fresh
+        after[place] = held
+        row[:] = now
+        before, last = last * 10, now
+    return [own[:size] for own, size in zip(np.ascontiguousarray(ids.T).astype(np.int32), sizes)]
 
 
 def write_file(out, doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
@@ -239,6 +317,13 @@ def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, counts, np.concatenate(blocks) if blocks else np.zeros(0, np.int32)
 
 
+_whole = re.compile(f"[{LETTERS}]+").fullmatch
+
+
+def _runs(words: list[str]) -> list[list[str]]:
+    return [words[at : at + NEW_WORDS] for at in range(0, len(words), NEW_WORDS)]
+
+
 class WordIds:
     """Ids of words that white space parts; the tokenizer never joins two of them.
 
@@ -246,9 +331,23 @@ class WordIds:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
+        # Spark already keeps every core busy with a task of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        # Normalizing and splitting leave words of LETTERS as they are, and take most of the time.
+        # Its own cache would only hold words that are never asked for again.
+        model = json.loads(self.tokenizer.to_str())["model"]
+        merges = [tuple(m) for m in model["merges"]]
+        merging = models.BPE(model["vocab"], merges, cache_capacity=0, end_of_word_suffix=model["end_of_word_suffix"])
+        by_space, by_bytes = pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.of_ascii, self.of_letters = Tokenizer(merging), Tokenizer(merging)
+        self.of_ascii.pre_tokenizer = by_space
+        self.of_letters.pre_tokenizer = pre_tokenizers.Sequence([by_space, by_bytes])
+        # Whether an id ends a word.
+        self.closes = np.zeros(65536, bool)
+        self.closes[[i for token, i in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -257,30 +356,36 @@ class WordIds:
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint16)
 
     def _learn(self, words: list[str]) -> None:
+        kinds: tuple[list[str], ...] = ([], [], [])
+        for word in words:
+            kinds[0 if not _whole(word) else 1 if word.isascii() else 2].append(word)
         sizes, ids = [self.sizes], [self.ids]
-        for at in range(0, len(words), NEW_WORDS):
-            part = words[at : at + NEW_WORDS]
+        for part in _runs(kinds[0]):
             coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(coded.ids, np.uint16))
             sizes.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(part)))
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        for tokenizer, own in zip((self.of_ascii, self.of_letters), kinds[1:]):
+            for coded in tokenizer.encode_batch_fast([" ".join(part) for part in _runs(own)], add_special_tokens=False):
+                ids.append(np.array(coded.ids, np.uint16))
+                sizes.append(np.diff(np.flatnonzero(self.closes[ids[-1]]), prepend=-1))
+        self.place.update(zip(chain(*kinds), count(len(self.place))))
         self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
         # An entry takes some 150 bytes besides its letters.
         self.held += sum(map(len, words)) + 150 * len(words)
 
     @staticmethod
     def _plain(texts: pa.Array) -> pa.Array:
-        """Texts in a form that shares more words: the tokenizer takes A-Z for small letters, and a
-        full stop or comma at the end of a word for itself. Special tokens hold only as written."""
+        """Texts in a form that shares more words: the tokenizer takes A-Z for small letters, and
+        marks at the end of a word for themselves. Special tokens hold only as written."""
         if pc.any(pc.match_substring(texts, "<|")).as_py():
             return texts
-        return pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s|\z)", r"\1 \2\3")
+        return pc.replace_substring_regex(pc.ascii_lower(texts), rf"([{LETTERS}])([{MARKS}]+)(\s|\z)", r"\1 \2\3")
 
     def of(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each text, all their ids), with ``end`` after each text."""
         split = pc.ascii_split_whitespace(self._plain(texts))
         words = pc.list_flatten(split).dictionary_encode()
-        different = words.dictionary.to_pylist()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.held > REMEMBERED:
             self._forget()
         self._learn([w for w in different if w not in self.place])
@@ -325,7 +430,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for at, to in slices(text_bytes(texts)[1]):
+            for at, to in slices(text_bytes(texts)[1], TEXT_BYTES):
                 counts, ids = words.of(texts[at:to], end_id)
                 held.append((batch.column(0)[at:to].to_numpy(), counts, ids))
                 total += len(ids)

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -59,6 +60,21 @@ def test_token_files_round_trip(spark):
     assert token_files.read_tokens(empty).collect() == []
 
 
+def test_word_ids_equal_the_tokenizer_and_share_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, words = Tokenizer.from_file(path), token_files.WordIds(path)
+    draw = random.Random(5)
+    parts = [*" \n\t'.,!?;:#*$%&|<>_-[]^`~\\/(){}@\"éÉßÿ÷×жЙйёΣ字1²½\u0301\u0338\xa0\x85\x1c", "'s", "'t", "The", "over", "e\u0301"]
+    texts = [t for t in ("".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)) if "<|" not in t]
+    for some in (texts, ["a <|endoftext|> b."]):
+        counts, ids = words.of(pa.array(some), 2)
+        assert [i.tolist() for i in np.split(ids, np.cumsum(counts)[:-1])] == [known.encode(t, add_special_tokens=False).ids + [2] for t in some]
+    # A word is learned once, whatever marks follow it.
+    words = token_files.WordIds(path)
+    words.of(pa.array(["Made made, made! made### über über;"]), 2)
+    assert sorted(words.place) == ["!", "###", ",", ";", "made", "über"]
+
+
 def test_damaged_token_file_is_noticed():
     ids = np.tile(np.arange(700, dtype=np.int32), 20)
     out = io.BytesIO()
